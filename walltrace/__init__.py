@@ -9,3 +9,15 @@ distributes; nothing whole passes through the driver.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
