@@ -47,9 +47,21 @@ def output_root(spark: SparkSession) -> str:
     return shared_dir(spark).rstrip("/") + "/walltrace-output"
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of a ``file:`` URI or plain path; None for other schemes."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    if "://" in path:
+        return None
+    return path
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of the named job."""
     path = f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+        return local
     return path
