@@ -1,4 +1,4 @@
-WITH h AS (SELECT DISTINCT dataset, job_id, run_count, user_name, qtime, end_time, used_walltime, req_ncpus FROM job_history)
+WITH h AS (SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT * FROM job_history))
 SELECT i.dataset, i.job_id, i.run_count,
        CAST(count(j.job_id) AS BIGINT) AS cur_run_job,
        CAST(coalesce(sum(j.used_walltime), 0) AS BIGINT) AS cur_run_time,
@@ -7,4 +7,4 @@ FROM h i LEFT JOIN h j
   ON j.dataset = i.dataset AND j.user_name = i.user_name
  AND (j.qtime < i.qtime OR (j.qtime = i.qtime AND (j.job_id < i.job_id OR (j.job_id = i.job_id AND j.run_count < i.run_count))))
  AND i.qtime <= j.end_time
-GROUP BY 1, 2, 3
+GROUP BY i.rid, i.dataset, i.job_id, i.run_count
