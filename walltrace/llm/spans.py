@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ def running_totals(steps: Column) -> Column:
     return let(F.concat(steps, F.array(F.lit(0))), lambda padded: let(in_blocks(padded), of_blocks))
 
 
-def find(text: Column, pattern: str) -> Column:
+def find(text: Column, pattern: str, *needs: str) -> Column:
     """All leftmost, non-overlapping matches, from left to right.
 
+    ``needs`` names strings one of which every match holds; texts without any
+    of them are passed over quickly.
+
     Each has ``first`` and ``past`` (code points; the end is exclusive), its
     ``value``, and the text ``before`` and ``after`` it, up to the next match
     and 32 code points at most.
@@ -55,7 +59,10 @@ def find(text: Column, pattern: str) -> Column:
             running_totals(F.transform(found, lambda value, i: F.length(value) + F.length(F.get(between, i)))),
             lambda firsts: spans(found, between, firsts)))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if needs:
+        matches = F.when(reduce(Column.__or__, [text.contains(n) for n in needs]), matches).otherwise(F.array().cast("array<string>"))
+    return let(matches, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(
         F.array().cast("array<struct<first:int,past:int,value:string,before:string,after:string>>")))
 
 
