@@ -14,6 +14,7 @@ empty texts have no ids; null ids decode to the empty text.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -182,3 +183,16 @@ def decode_documents(docs: DataFrame, vocabulary_path: str, ids: str = "token_id
     """Add the text that each row's token ids stand for."""
     decode = decoder(read_vocabulary(vocabulary_path))
     return docs.withColumn(output, decode(F.col(ids)))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of its ids and of the decoded text.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), path).select("doc_id", "token_ids")
+    return decode_documents(encoded, path).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
