@@ -6,7 +6,7 @@ in the same one.  Strings never reach across documents.
 
 Sorting all suffixes would take several times the corpus in disk.  Instead a
 sample of suffixes is compared and the outcome for the others is induced from
-it.  Each string is represented by the place in it whose next 32 bytes hash
+it.  Each string is represented by the place in it whose next 24 bytes hash
 lowest, so equal strings have the same one.  Neighbouring strings mostly share
 it and form a run.  A run that is equal to an earlier run, first string to last,
 consists of repeats.  Only where runs agree on the sampled place but not
@@ -14,13 +14,13 @@ altogether, at the edges of copied passages, are their strings compared one by
 one.  All comparisons are of 64-bit hashes.
 
 Texts are taken as UTF-8, null ones as empty; texts under 100 bytes stay whole.
-A null id comes before all others.  Rows that are equal in id and text count as
-one document.
+A null id comes before all others.  Rows that share an id are told apart by
+their texts; those that are equal in both count as one document.
 """
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from walltrace.llm.common import table, text_or_empty
 
 STRING = 100
-SAMPLED = 32
+SAMPLED = 24
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -87,46 +87,57 @@ def runs_of(text: bytes) -> tuple[np.ndarray, ...]:
     return first, count, codes[sampled[first]], hashes.of(first, count + STRING - 1) + count.astype(np.uint64)
 
 
+def packed(first: np.ndarray, count: np.ndarray | int, text: bytes) -> np.ndarray:
+    """A run in one number: its place, 16 bits that tell its text from others with the same id, and its length."""
+    return first << 24 | (zlib.crc32(text) & 0xFFFF) << 8 | count
+
+
+def unpacked(runs: list[int] | None, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First strings and lengths of the runs that are this text's."""
+    numbers = np.array(runs or [], np.int64)
+    numbers = numbers[(numbers >> 8 & 0xFFFF) == (zlib.crc32(text) & 0xFFFF)]
+    return numbers >> 24, numbers & 0xFF
+
+
 def emit(documents: list[int], columns: list[tuple[np.ndarray, ...]], ids: pa.Array, names: list[str]) -> pa.RecordBatch:
-    """A batch of the columns' rows, each with its document's id and hash."""
+    """A batch of the columns' rows, each with its document's id."""
     sizes = [len(c[0]) for c in columns]
     at = np.repeat(np.array(documents, np.int64), sizes)
     parts = [np.concatenate(c) for c in zip(*columns)]
-    return pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in ids), *(pa.array(p.view(np.int64)) for p in parts)], names)
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(at)), *(pa.array(p.view(np.int64)) for p in parts)], names)
 
 
 def in_batches(batch: pa.RecordBatch, of_text, names: list[str], held: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Apply ``of_text`` to the rows (id, row, text, ...) and emit its columns a few megabytes of text at a time."""
+    """Apply ``of_text`` to the rows (id, text, ...) and emit its columns a few megabytes of text at a time."""
     documents, columns, size = [], [], 0
-    for i, row in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]))):
+    for i, row in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
         if len(row[0]) >= STRING:
             documents.append(i)
             columns.append(of_text(*row))
             size += len(row[0])
             if size >= held:
-                yield emit(documents, columns, batch.columns[:2], names)
+                yield emit(documents, columns, batch.column(0), names)
                 documents, columns, size = [], [], 0
     if documents:
-        yield emit(documents, columns, batch.columns[:2], names)
+        yield emit(documents, columns, batch.column(0), names)
 
 
 def sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def of_text(text: bytes) -> tuple[np.ndarray, ...]:
         first, count, place, whole = runs_of(text)
-        return first << 8 | count, place, whole
+        return packed(first, count, text), place, whole
     for batch in batches:
-        yield from in_batches(batch, of_text, ["id", "row", "run", "place", "whole"])
+        yield from in_batches(batch, of_text, ["id", "run", "place", "whole"])
 
 
 def strings_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash and place for each string of the runs given per document."""
     def of_text(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
-        packed = np.array(runs, np.int64)
-        first, count = packed >> 8, packed & 255
+        first, count = unpacked(runs, text)
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return at, Hashes(text).of(at, STRING)
+        return packed(at, 1, text), Hashes(text).of(at, STRING)
     for batch in batches:
-        yield from in_batches(batch, of_text, ["id", "row", "at", "string"])
+        yield from in_batches(batch, of_text, ["id", "run", "string"])
 
 
 def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +148,7 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             removed = np.zeros(len(text), bool)
             if len(text) >= STRING:
                 strings = len(text) - STRING + 1
-                packed = np.array(runs or [], np.int64)
-                first, count = packed >> 8, packed & 255
+                first, count = unpacked(runs, text)
                 edges = np.bincount(first, minlength=strings + 1) - np.bincount(first + count, minlength=strings + 1)
                 repeats = np.cumsum(edges[:strings]) == 0
                 cover = np.zeros(len(text) + 1, np.int64)
@@ -156,21 +166,18 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
-    rows = docs.select(F.col(key).cast("long").alias("_id"), text_or_empty(text).cast("binary").alias("_text")).withColumn(
-        "_row", F.xxhash64("_text"))
-    runs = rows.select("_id", "_row", "_text").mapInArrow(sampled_runs, "id long, row long, run long, place long, whole long")
-    wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("id", "row", "run")).alias("first"))
+    rows = docs.select(F.col(key).cast("long").alias("_id"), text_or_empty(text).cast("binary").alias("_text"))
+    runs = rows.mapInArrow(sampled_runs, "id long, run long, place long, whole long")
     # Places whose runs differ: which strings of those are new is settled string by string.
-    differing = wholes.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high").select("place")
-    settled = wholes.join(differing, "place", "left_anti").select("first.*")
-    edges = wholes.join(differing, "place", "left_semi").select("first.*").groupBy("id", "row").agg(F.collect_list("run").alias("runs"))
-    at_edges = rows.join(edges, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_row") == F.col("row"))).select(
-        "_id", "_row", "_text", "runs")
-    strings = at_edges.mapInArrow(strings_of_runs, "id long, row long, at long, string long")
-    singles = strings.groupBy("string").agg(F.min(F.struct("id", "row", "at")).alias("first")).select(
-        "first.id", "first.row", (F.shiftleft("first.at", 8) + 1).alias("run"))
-    news = settled.union(singles).groupBy(F.col("id").alias("_i"), F.col("row").alias("_r")).agg(F.collect_list("run").alias("_news"))
-    joined = rows.join(news, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_row") == F.col("_r")), "left")
+    differing = runs.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high").select("place")
+    wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("id", "run")).alias("first")).select("place", "first.*")
+    settled = wholes.join(differing, "place", "left_anti").select("id", "run")
+    edges = wholes.join(differing, "place", "left_semi").groupBy("id").agg(F.collect_list("run").alias("runs"))
+    at_edges = rows.join(edges, F.col("_id").eqNullSafe(F.col("id"))).select("_id", "_text", "runs")
+    strings = at_edges.mapInArrow(strings_of_runs, "id long, run long, string long")
+    singles = strings.groupBy("string").agg(F.min(F.struct("id", "run")).alias("first")).select("first.*")
+    news = settled.union(singles).groupBy(F.col("id").alias("_i")).agg(F.collect_list("run").alias("_news"))
+    joined = rows.join(news, F.col("_id").eqNullSafe(F.col("_i")), "left")
     return joined.select("_id", "_text", "_news").mapInArrow(
         without_repeats, "_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("_id", key)
 
