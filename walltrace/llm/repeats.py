@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walltrace.llm.common import table, text_or_empty
+from walltrace.llm.common import staged, table, text_or_empty
 
 STRING = 100
 SAMPLED = 24
@@ -167,12 +167,16 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
     rows = docs.select(F.col(key).cast("long").alias("_id"), text_or_empty(text).cast("binary").alias("_text"))
-    runs = rows.mapInArrow(sampled_runs, "id long, run long, place long, whole long")
+    # Whole copies of an earlier document need no comparison: every string in them is a repeat.
+    originals = rows.groupBy(F.unhex(F.sha1("_text"))).agg(F.min(F.struct("_id")).alias("first")).select(F.col("first._id").alias("id"))
+    fresh = rows.join(originals, F.col("_id").eqNullSafe(F.col("id")), "left_semi")
+    runs = fresh.mapInArrow(sampled_runs, "id long, run long, place long, whole long")
     # Places whose runs differ: which strings of those are new is settled string by string.
-    differing = runs.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high").select("place")
+    differing = runs.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
     wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("id", "run")).alias("first")).select("place", "first.*")
-    settled = wholes.join(differing, "place", "left_anti").select("id", "run")
-    edges = wholes.join(differing, "place", "left_semi").groupBy("id").agg(F.collect_list("run").alias("runs"))
+    judged = staged(wholes.join(differing, "place", "left").select("id", "run", F.col("low").isNotNull().alias("edge")), "runs")
+    settled = judged.where(~F.col("edge")).select("id", "run")
+    edges = judged.where("edge").groupBy("id").agg(F.collect_list("run").alias("runs"))
     at_edges = rows.join(edges, F.col("_id").eqNullSafe(F.col("id"))).select("_id", "_text", "runs")
     strings = at_edges.mapInArrow(strings_of_runs, "id long, run long, string long")
     singles = strings.groupBy("string").agg(F.min(F.struct("id", "run")).alias("first")).select("first.*")
