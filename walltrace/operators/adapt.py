@@ -140,8 +140,8 @@ def target_probability(model, rows: DataFrame) -> DataFrame:
 
 def importance_weight(p: str = "p_target") -> F.Column:
     lo, hi = WEIGHT_CLIP
-    odds = F.col(p) / (F.lit(1.0) - F.col(p))
-    return F.least(F.greatest(odds, F.lit(lo)), F.lit(hi))
+    odds = F.coalesce(F.try_divide(F.col(p), F.lit(1.0) - F.col(p)), F.lit(hi))  # certain: the greatest weight
+    return F.when(F.col(p).isNotNull(), F.least(F.greatest(odds, F.lit(lo)), F.lit(hi)))
 
 
 def log_loss(model, source: DataFrame, target: DataFrame) -> float:

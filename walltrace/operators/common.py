@@ -18,7 +18,7 @@ def row_fingerprint(df: DataFrame) -> Column:
     the fingerprint and the needed columns instead of every column (and works
     for map columns, which Spark cannot group on).
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256))
 
 
 def distinct_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

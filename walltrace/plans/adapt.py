@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 SOURCE_SET = "vs_alba"
 TARGET_SET = "vs_brio"
 
-# Share of a source set's labelled rows used to fit; the rest is kept for model choice.
-FIT_FRACTION = 0.8
+# Share of a source set's labelled rows that the transfer experiments fit on.
+EXPERIMENT_SHARE = 0.8
 
 
 def _sides(spark, base, s, t):
@@ -27,17 +27,18 @@ def _sides(spark, base, s, t):
     return (shift.vector_side(vectors, s, "S"), shift.vector_side(vectors, t, "T"))
 
 
-def _fit_rows(source: DataFrame, seed: int = 0) -> DataFrame:
-    """The seeded 80% of the labelled source rows used to fit."""
-    return source.filter(F.col("label").isNotNull() & (uniform(seed, F.col("vec_id")) < FIT_FRACTION))
+def _fit_rows(source: DataFrame, seed: int, share: float) -> DataFrame:
+    """A seeded share of the labelled source rows; all of them for 1."""
+    labelled = source.filter(F.col("label").isNotNull())
+    return labelled if share >= 1 else labelled.filter(uniform(seed, F.col("vec_id")) < share)
 
 
-def coral_predictions(source: DataFrame, target: DataFrame, seed: int = 0) -> DataFrame:
+def coral_predictions(source: DataFrame, target: DataFrame, seed: int = 0, share: float = 1.0) -> DataFrame:
     both = source.unionByName(target)
     m = shift.side_moments(both)
     a = adapt.coral_transform(m["S"], m["T"])
     aligned = adapt.project(source, a)
-    model = adapt.fit_forest(_fit_rows(aligned, seed), seed=seed)
+    model = adapt.fit_forest(_fit_rows(aligned, seed, share), seed=seed)
     return adapt.predict_rows(model, target)
 
 
@@ -47,7 +48,7 @@ def adapt_coral(spark: SparkSession, base: str, s: str = SOURCE_SET, t: str = TA
     return coral_predictions(source.filter(F.col("label").isNotNull()), target)
 
 
-def mmd_predictions(source: DataFrame, target: DataFrame, seed: int = 0) -> DataFrame:
+def mmd_predictions(source: DataFrame, target: DataFrame, seed: int = 0, share: float = 1.0) -> DataFrame:
     both = source.unionByName(target)
     m = shift.side_moments(both)
     _, beta = shift.pooled_bandwidth([m["S"], m["T"]])
@@ -59,7 +60,7 @@ def mmd_predictions(source: DataFrame, target: DataFrame, seed: int = 0) -> Data
     projected = adapt.project(mapped, comps)
     src = projected.filter(F.col("side") == "S")
     tgt = projected.filter(F.col("side") == "T")
-    model = adapt.fit_forest(_fit_rows(src, seed), seed=seed)
+    model = adapt.fit_forest(_fit_rows(src, seed, share), seed=seed)
     return adapt.predict_rows(model, tgt)
 
 
@@ -89,9 +90,9 @@ def adapt_domain_classifier(spark: SparkSession, base: str, s: str = SOURCE_SET,
     return spark.read.parquet(f"{path}/weights")
 
 
-def domain_predictions(source: DataFrame, target: DataFrame, seed: int = 0) -> DataFrame:
+def domain_predictions(source: DataFrame, target: DataFrame, seed: int = 0, share: float = 1.0) -> DataFrame:
     weighted, _ = domain_weights(source, target)
-    model = adapt.fit_forest(_fit_rows(weighted, seed), weight_col="weight", seed=seed)
+    model = adapt.fit_forest(_fit_rows(weighted, seed, share), weight_col="weight", seed=seed)
     return adapt.predict_rows(model, target)
 
 
@@ -106,7 +107,7 @@ def _experiment(spark, base, methods: dict, out_name: str, out_dir: str | None)
                     continue
                 source = shift.vector_side(vectors, a, "S").filter(F.col("label").isNotNull())
                 target = shift.vector_side(vectors, b, "T")
-                preds = fn(source, target).filter(F.col("label").isNotNull())
+                preds = fn(source, target, share=EXPERIMENT_SHARE).filter(F.col("label").isNotNull())
                 scored.append(preds.select(F.lit(method).alias("method"), F.lit(a).alias("train_set"),
                                            F.lit(b).alias("test_set"), "label", "prediction"))
     allp = scored[0]
@@ -114,7 +115,7 @@ def _experiment(spark, base, methods: dict, out_name: str, out_dir: str | None)
         allp = allp.unionByName(p)
     scores = evaluate.classification_scores(allp, ["method", "train_set", "test_set"])
     path = out_dir or new_run_dir(spark, out_name)
-    settings = json.dumps({"fit_fraction": FIT_FRACTION, "classifier": adapt.ADAPTED_FOREST})
+    settings = json.dumps({"fit_fraction": EXPERIMENT_SHARE, "classifier": adapt.ADAPTED_FOREST})
     scores.withColumn("settings", F.lit(settings)).write.mode("overwrite").parquet(f"{path}/scores")
     return spark.read.parquet(f"{path}/scores").drop("settings")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,18 +230,30 @@ def keep_active_users(spark: SparkSession, base: str, min_jobs: int = 100) -> Da
     return table_ops.keep_active_users(_jobs(spark, base), min_jobs)
 
 
+def _newest_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest version in a folder of ``version=N`` tables; None if there is no such folder."""
+    try:
+        return spark.read.parquet(path).agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def upsert_job_table(spark: SparkSession, base: str, out_dir: str | None = None,
                      batches: list[DataFrame] | None = None) -> DataFrame:
     """Merge job records into a current-state table keyed by (site, job_id).
 
-    Each merge writes a new version of the state table; the returned table is
-    the last version.  ``batches`` defaults to the whole job table as one batch.
+    Each merge reads the newest version of the state table in ``out_dir`` and
+    writes the next; earlier versions stay.  The returned table is the last
+    version.  ``batches`` defaults to the whole job table as one batch.
     """
     path = out_dir or new_run_dir(spark, "upsert_job_table")
     batches = batches if batches is not None else [_jobs(spark, base)]
-    current = None
-    for version, batch in enumerate(batches):
-        merged = table_ops.merge_job_state(current, batch)
-        merged.write.mode("overwrite").parquet(f"{path}/state/v{version:05d}")
-        current = spark.read.parquet(f"{path}/state/v{version:05d}")
+    version = _newest_version(spark, f"{path}/state")
+    current = None if version is None else spark.read.parquet(f"{path}/state/version={version}")
+    for batch in batches:
+        version = 0 if version is None else version + 1
+        table_ops.merge_job_state(current, batch).write.parquet(f"{path}/state/version={version}")
+        current = spark.read.parquet(f"{path}/state/version={version}")
     return table_ops.job_state_view(current)
