@@ -74,6 +74,17 @@ def test_repeated_strings_are_cut(spark):
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(data), gone.sum())
 
 
+def test_repeats_with_null_and_shared_ids(spark):
+    rng = random.Random(4)
+    a, b, c = prose(rng, 60), prose(rng, 60), prose(rng, 60)
+    rows = [(None, a, 1), (3, a + "\n" + c, 1), (3, b, 2), (3, b, 2), (4, b, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int")
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeats.remove_repeats(docs).collect())
+    assert got[0] == (0, len(a), 0) and got[-1] == (4, len(b), len(b))
+    assert got[1:4] == sorted([(3, len(a + c) + 1, len(a)), (3, len(b), 0), (3, len(b), 0)])
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_personal_data_matches_plain_patterns(spark):
     def digits(v):
         return [int(c) for c in v if c.isdigit()]

@@ -9,9 +9,11 @@ sample of suffixes is compared and the outcome for the others is induced from
 it.  Each string is represented by the place in it whose next 24 bytes hash
 lowest, so equal strings have the same one.  Neighbouring strings mostly share
 it and form a run.  A run that is equal to an earlier run, first string to last,
-consists of repeats.  Only where runs agree on the sampled place but not
-altogether, at the edges of copied passages, are their strings compared one by
-one.  All comparisons are of 64-bit hashes.
+consists of repeats.  Where runs agree on the sampled place but not altogether,
+at the edges of copied passages, they are cut into blocks of a few strings and
+compared in the same way, by the bytes that a block's strings have in common.
+Only where blocks differ too are strings compared one by one.  All comparisons
+are of 64-bit hashes.
 
 Texts are taken as UTF-8, null ones as empty; texts under 100 bytes stay whole.
 A null id comes before all others.  Rows that share an id are told apart by
@@ -29,10 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walltrace.llm.common import staged, table, text_or_empty
+from walltrace.llm.common import table, text_or_empty
 
 STRING = 100
 SAMPLED = 24
+BLOCK = 8
+# Stands for a null id where documents are matched; rows that share an id are told apart anyway.
+LOWEST = -(1 << 63)
+RUN_COLUMNS = ["key", "run", "place", "whole"]
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -99,52 +105,65 @@ def unpacked(runs: list[int] | None, text: bytes) -> tuple[np.ndarray, np.ndarra
     return numbers >> 24, numbers & 0xFF
 
 
-def emit(documents: list[int], columns: list[tuple[np.ndarray, ...]], ids: pa.Array, names: list[str]) -> pa.RecordBatch:
-    """A batch of the columns' rows, each with its document's id."""
+def emit(documents: list[int], columns: list[tuple[np.ndarray, ...]], keys: pa.Array) -> pa.RecordBatch:
+    """A batch of the columns' rows, each with its document's key."""
     sizes = [len(c[0]) for c in columns]
     at = np.repeat(np.array(documents, np.int64), sizes)
     parts = [np.concatenate(c) for c in zip(*columns)]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(at)), *(pa.array(p.view(np.int64)) for p in parts)], names)
-
-
-def in_batches(batch: pa.RecordBatch, of_text, names: list[str], held: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Apply ``of_text`` to the rows (id, text, ...) and emit its columns a few megabytes of text at a time."""
-    documents, columns, size = [], [], 0
-    for i, row in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
-        if len(row[0]) >= STRING:
-            documents.append(i)
-            columns.append(of_text(*row))
-            size += len(row[0])
-            if size >= held:
-                yield emit(documents, columns, batch.column(0), names)
-                documents, columns, size = [], [], 0
-    if documents:
-        yield emit(documents, columns, batch.column(0), names)
-
-
-def sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_text(text: bytes) -> tuple[np.ndarray, ...]:
-        first, count, place, whole = runs_of(text)
-        return packed(first, count, text), place, whole
-    for batch in batches:
-        yield from in_batches(batch, of_text, ["id", "run", "place", "whole"])
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(at)), *(pa.array(p.view(np.int64)) for p in parts)], RUN_COLUMNS)
 
 
-def strings_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash and place for each string of the runs given per document."""
-    def of_text(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
-        first, count = unpacked(runs, text)
-        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return packed(at, 1, text), Hashes(text).of(at, STRING)
+def parts_of_texts(batches: Iterator[pa.RecordBatch], of_text, held: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Apply ``of_text`` to each text, and its runs if given; emit the results a few megabytes of text at a time."""
     for batch in batches:
-        yield from in_batches(batch, of_text, ["id", "run", "string"])
+        documents, columns, size = [], [], 0
+        inputs = [batch.column(name).to_pylist() for name in ("_text", "_runs") if name in batch.schema.names]
+        for i, (text, *runs) in enumerate(zip(*inputs)):
+            if len(text) >= STRING:
+                documents.append(i)
+                columns.append(of_text(text, *runs))
+                size += len(text)
+                if size >= held:
+                    yield emit(documents, columns, batch.column("_key"))
+                    documents, columns, size = [], [], 0
+        if documents:
+            yield emit(documents, columns, batch.column("_key"))
+
+
+def sampled_runs(text: bytes) -> tuple[np.ndarray, ...]:
+    """All runs of a text: packed, the hash at the sampled place and the hash of the whole run."""
+    first, count, place, whole = runs_of(text)
+    return packed(first, count, text), place, whole
+
+
+def blocks_of(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
+    """Blocks of the given runs: packed, the hash of what any string in the block has, and the hash of the whole block."""
+    first, count = unpacked(runs, text)
+    hashes = Hashes(text)
+    codes = hashes.of(first[:, None] + np.arange(STRING - SAMPLED + 1), SAMPLED)
+    # Blocks are laid out from the sampled place, so that equal strings fall into equal parts of a block.
+    sampled = first + np.argmin(codes >> np.uint64(32), axis=1)
+    last = sampled[:, None] - BLOCK * np.arange(-(-(STRING - SAMPLED + 1) // BLOCK))
+    begin = np.maximum(last - BLOCK + 1, first[:, None])
+    size = np.minimum(last + 1, (first + count)[:, None]) - begin
+    held = size > 0
+    last, begin, size = last[held], begin[held], size[held]
+    return packed(begin, size, text), hashes.of(last, STRING - BLOCK + 1), hashes.of(begin, size + STRING - 1) + size.astype(np.uint64)
+
+
+def strings_of(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
+    """Each string of the given runs: packed, and its hash twice, as nothing is left to tell apart."""
+    first, count = unpacked(runs, text)
+    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    codes = Hashes(text).of(at, STRING)
+    return packed(at, 1, text), codes, codes
 
 
 def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text, given where its runs of first occurrences are; all other strings are repeats."""
     for batch in batches:
         rows = []
-        for text, runs in zip(batch.column("_text").to_pylist(), batch.column("_news").to_pylist()):
+        for text, runs in zip(batch.column("_text").to_pylist(), batch.column("_runs").to_pylist()):
             removed = np.zeros(len(text), bool)
             if len(text) >= STRING:
                 strings = len(text) - STRING + 1
@@ -164,25 +183,42 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [batch.column("_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def parts(texts: DataFrame, of_text) -> DataFrame:
+    """The rows that ``of_text`` makes of each text."""
+    made = texts.mapInArrow(lambda batches: parts_of_texts(batches, of_text), ", ".join(f"{c} long" for c in RUN_COLUMNS))
+    return made.where("place is not null")
+
+
+def first_occurrences(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of all equal runs: those without a different one at their place, and the others.
+
+    A place that very many runs share is thinned out before each shuffle, and
+    its join can be split.
+    """
+    wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("key", "run")).alias("first"))
+    places = wholes.groupBy("place").agg(F.count("first").alias("wholes"), F.min("first").alias("first"))
+    # Both results test the same columns, so that they share one shuffle.
+    several = places.where("wholes > 1 and first is not null").select("place")
+    return places.where("wholes = 1 and first is not null").select("first.*"), wholes.join(several, "place", "left_semi").select("first.*")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes."""
-    rows = docs.select(F.col(key).cast("long").alias("_id"), text_or_empty(text).cast("binary").alias("_text"))
+    given = F.col(key).cast("long")
+    rows = docs.select(
+        F.coalesce(given, F.lit(LOWEST)).alias("_key"), given.alias("_id"), text_or_empty(text).cast("binary").alias("_text"))
+
+    def with_runs(runs: DataFrame, how: str) -> DataFrame:
+        return rows.join(runs.groupBy(F.col("key").alias("_key")).agg(F.collect_list("run").alias("_runs")), "_key", how)
+
     # Whole copies of an earlier document need no comparison: every string in them is a repeat.
-    originals = rows.groupBy(F.unhex(F.sha1("_text"))).agg(F.min(F.struct("_id")).alias("first")).select(F.col("first._id").alias("id"))
-    fresh = rows.join(originals, F.col("_id").eqNullSafe(F.col("id")), "left_semi")
-    runs = fresh.mapInArrow(sampled_runs, "id long, run long, place long, whole long")
-    # Places whose runs differ: which strings of those are new is settled string by string.
-    differing = runs.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
-    wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("id", "run")).alias("first")).select("place", "first.*")
-    judged = staged(wholes.join(differing, "place", "left").select("id", "run", F.col("low").isNotNull().alias("edge")), "runs")
-    settled = judged.where(~F.col("edge")).select("id", "run")
-    edges = judged.where("edge").groupBy("id").agg(F.collect_list("run").alias("runs"))
-    at_edges = rows.join(edges, F.col("_id").eqNullSafe(F.col("id"))).select("_id", "_text", "runs")
-    strings = at_edges.mapInArrow(strings_of_runs, "id long, run long, string long")
-    singles = strings.groupBy("string").agg(F.min(F.struct("id", "run")).alias("first")).select("first.*")
-    news = settled.union(singles).groupBy(F.col("id").alias("_i")).agg(F.collect_list("run").alias("_news"))
-    joined = rows.join(news, F.col("_id").eqNullSafe(F.col("_i")), "left")
-    return joined.select("_id", "_text", "_news").mapInArrow(
+    originals = rows.groupBy(F.unhex(F.sha1("_text"))).agg(F.min("_key").alias("_key")).select("_key")
+    new_runs, differing_runs = first_occurrences(parts(rows.join(originals, "_key", "left_semi"), sampled_runs))
+    new_blocks, differing_blocks = first_occurrences(parts(with_runs(differing_runs, "inner"), blocks_of))
+    strings = parts(with_runs(differing_blocks, "inner"), strings_of)
+    new_strings = strings.groupBy("place").agg(F.min(F.struct("key", "run")).alias("first")).select("first.*")
+    news = new_runs.union(new_blocks).union(new_strings)
+    return with_runs(news, "left").mapInArrow(
         without_repeats, "_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("_id", key)
 
 
