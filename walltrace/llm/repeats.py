@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walltrace.llm.common import table, text_or_empty
@@ -38,6 +38,10 @@ SAMPLED = 24
 BLOCK = 8
 # Stands for a null id where documents are matched; rows that share an id are told apart anyway.
 LOWEST = -(1 << 63)
+# Places that hold many different runs are spread over this many tasks.
+PARTS = 256
+MOST_CROWDED = 1024
+SAMPLED_TEXTS = 32
 RUN_COLUMNS = ["key", "run", "place", "whole"]
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -106,11 +110,13 @@ def unpacked(runs: list[int] | None, text: bytes) -> tuple[np.ndarray, np.ndarra
 
 
 def emit(documents: list[int], columns: list[tuple[np.ndarray, ...]], keys: pa.Array) -> pa.RecordBatch:
-    """A batch of the columns' rows, each with its document's key."""
-    sizes = [len(c[0]) for c in columns]
-    at = np.repeat(np.array(documents, np.int64), sizes)
-    parts = [np.concatenate(c) for c in zip(*columns)]
-    return pa.RecordBatch.from_arrays([keys.take(pa.array(at)), *(pa.array(p.view(np.int64)) for p in parts)], RUN_COLUMNS)
+    """The columns' rows, each with its document's key; of equal runs only the first."""
+    key = keys.to_numpy()[np.repeat(documents, [len(c[0]) for c in columns])]
+    run, place, whole = (np.concatenate(c).view(np.int64) for c in zip(*columns))
+    order = np.lexsort((run, key, whole, place))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(place[order]) != 0) | (np.diff(whole[order]) != 0)
+    return pa.RecordBatch.from_arrays([pa.array(c[order[new]]) for c in (key, run, place, whole)], RUN_COLUMNS)
 
 
 def parts_of_texts(batches: Iterator[pa.RecordBatch], of_text, held: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -151,6 +157,11 @@ def blocks_of(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
     return packed(begin, size, text), hashes.of(last, STRING - BLOCK + 1), hashes.of(begin, size + STRING - 1) + size.astype(np.uint64)
 
 
+def sampled_blocks(text: bytes) -> tuple[np.ndarray, ...]:
+    """The blocks of all runs of a text."""
+    return blocks_of(text, sampled_runs(text)[0].tolist())
+
+
 def strings_of(text: bytes, runs: list[int]) -> tuple[np.ndarray, ...]:
     """Each string of the given runs: packed, and its hash twice, as nothing is left to tell apart."""
     first, count = unpacked(runs, text)
@@ -189,17 +200,29 @@ def parts(texts: DataFrame, of_text) -> DataFrame:
     return made.where("place is not null")
 
 
-def first_occurrences(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def first_occurrences(runs: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of all equal runs: those without a different one at their place, and the others.
 
-    A place that very many runs share is thinned out before each shuffle, and
-    its join can be split.
+    Runs at a ``crowded`` place are spread over several tasks and all count as
+    differing, which costs a closer look at them but changes no result.
+    """
+    spread = runs.join(F.broadcast(crowded.withColumn("crowd", F.lit(1))), "place", "left").select(
+        "key", "run", "place", "whole", F.coalesce("crowd", F.lit(0)).alias("crowd"))
+    spread = spread.withColumn("part", F.col("crowd") * F.pmod("whole", F.lit(PARTS))).repartition("place", "part")
+    wholes = spread.groupBy("place", "part", "whole").agg(F.min(F.struct("key", "run")).alias("first"), F.max("crowd").alias("crowd"))
+    # One shuffle serves the grouping, the count per place and both results.
+    there = F.count("first").over(Window.partitionBy("place", "part")) + F.col("crowd")
+    counted = wholes.select("first", there.alias("there"))
+    return counted.where("there = 1").select("first.*"), counted.where("there > 1").select("first.*")
+
+
+def crowded_places(texts: DataFrame, of_text) -> DataFrame:
+    """The places with most runs, at most ``MOST_CROWDED``, in one of ``SAMPLED_TEXTS`` texts.
+
+    They only decide how rows are dealt out to tasks.
     """
-    wholes = runs.groupBy("place", "whole").agg(F.min(F.struct("key", "run")).alias("first"))
-    places = wholes.groupBy("place").agg(F.count("first").alias("wholes"), F.min("first").alias("first"))
-    # Both results test the same columns, so that they share one shuffle.
-    several = places.where("wholes > 1 and first is not null").select("place")
-    return places.where("wholes = 1 and first is not null").select("first.*"), wholes.join(several, "place", "left_semi").select("first.*")
+    some = parts(texts.where(F.pmod(F.xxhash64("_key"), F.lit(SAMPLED_TEXTS)) == 0), of_text)
+    return some.groupBy("place").count().orderBy(F.desc("count"), "place").limit(MOST_CROWDED).select("place")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,8 +236,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Whole copies of an earlier document need no comparison: every string in them is a repeat.
     originals = rows.groupBy(F.unhex(F.sha1("_text"))).agg(F.min("_key").alias("_key")).select("_key")
-    new_runs, differing_runs = first_occurrences(parts(rows.join(originals, "_key", "left_semi"), sampled_runs))
-    new_blocks, differing_blocks = first_occurrences(parts(with_runs(differing_runs, "inner"), blocks_of))
+    new_runs, differing_runs = first_occurrences(parts(rows.join(originals, "_key", "left_semi"), sampled_runs), crowded_places(rows, sampled_runs))
+    new_blocks, differing_blocks = first_occurrences(parts(with_runs(differing_runs, "inner"), blocks_of), crowded_places(rows, sampled_blocks))
     strings = parts(with_runs(differing_blocks, "inner"), strings_of)
     new_strings = strings.groupBy("place").agg(F.min(F.struct("key", "run")).alias("first")).select("first.*")
     news = new_runs.union(new_blocks).union(new_strings)
