@@ -129,6 +129,20 @@ def test_secrets_and_their_owners(spark):
     assert [s["kind"] for s in got[5]["added"]] == ["key"] and not got[4]["base"]
 
 
+def test_any_long_token_of_letters_and_digits_may_be_a_secret(spark):
+    # Made-up keys, most with few changes between letters and digits; three owners share the last one.
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(rng.choice(letters) for _ in range(19)) + "7", "7" + "".join(rng.choice(letters) for _ in range(19))]
+    keys += ["".join(rng.choice(letters + "0123456789") for _ in range(22)) + "x1" for _ in range(30)]
+    shared = "sampleKeyOfTheManual1"
+    rows = [(i, f"use {k} here", f"o{i}") for i, k in enumerate(keys)] + [(100 + i, f"use {shared} here", f"o{i}") for i in range(3)]
+    rows += [(200, "use anUnbrokenRunOfLettersAlone and 12345678901234567890 here", "o1")]
+    got = {r["doc_id"]: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all([(s["first"], s["past"]) for s in got[i]["added"]] == [(4, 4 + len(k))] for i, k in enumerate(keys))
+    assert not any(got[i]["added"] for i in (100, 101, 102, 200))
+
+
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     items = [(i, prose(rng, 30)) for i in range(12)] + [(50, None), (51, "too short")]

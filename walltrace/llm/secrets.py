@@ -25,9 +25,9 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["'
 ASSIGNED = r"""^[^:=]*[:=]\x20*["']?(.*)$"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# A long token, and the signs of a random one: digits and letters in turn, several times.
+# A long token, and what it holds at least to be a candidate: a letter and a digit, in either order.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-RANDOM = r"(?:[0-9]+[A-Za-z+/_=-]+){4}"
+MIXED = r"[0-9][+/_=-]*[A-Za-z]|[A-Za-z][+/_=-]*[0-9]"
 WIDELY_COPIED = 3
 
 
@@ -42,7 +42,7 @@ def strict(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Base spans, then other tokens that look random and overlap none of them, each with its credential's hash.
+    """Base spans, then other long tokens of letters and digits that overlap none of them, each with its credential's hash.
 
     The credential of an assignment is the assigned value, so that it counts as
     the same one wherever it stands.
@@ -52,7 +52,7 @@ def candidates(text: Column) -> Column:
                         F.sha2(value, 256).alias("hash"), F.lit(base).alias("base"))
 
     def all_of(base: Column) -> Column:
-        others = F.filter(find(text, TOKEN), lambda s: s["value"].rlike(RANDOM) & ~F.exists(base, lambda b: overlaps(s, b)))
+        others = F.filter(find(text, TOKEN), lambda s: s["value"].rlike(MIXED) & ~F.exists(base, lambda b: overlaps(s, b)))
         value = lambda s: F.when(s["kind"] == "assign", F.regexp_extract(s["value"], ASSIGNED, 1)).otherwise(s["value"])
         return F.concat(F.transform(base, lambda s: entry(s, s["kind"], value(s), True)),
                         F.transform(others, lambda s: entry(s, F.lit("key"), s["value"], False)))
