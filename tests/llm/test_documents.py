@@ -118,6 +118,19 @@ def test_added_spans_recover_glued_cards(spark):
     assert found.select(written(F.col("f.added.card"))).first()[0] == "card:5:21,card:22:38"
 
 
+@pytest.mark.parametrize("other_numbers", [0, 200])
+def test_added_spans_hold_loose_addresses_and_local_numbers(spark, other_numbers):
+    # Made-up numbers and addresses, most without a country code or an at sign.
+    number = lambda n: f"({200 + n % 700}) 555-{1000 + n * 7}"
+    texts = [f"reach +1 {number(n)} today" for n in range(60)] + [f"reach {number(n)} today" for n in range(200)]
+    texts += [f"write to u{n} (at) example (dot) com today" for n in range(100)]
+    texts += [f"item {n:016d} today" for n in range(7, 7 + other_numbers * 11, 11)]
+    model = pii.fit(frame(spark, texts))
+    held_out = frame(spark, ["now (743) 555-3824 or", "now 743-555-3824 or", "now ann (at) example (dot) com or", "now bo[at]example.org or", "now 1234567890123456 or"])
+    rows = held_out.orderBy("doc_id").select(written(pii.all_spans(pii.personal_data("text", model)))).collect()
+    assert [r[0] for r in rows] == ["phone:4:18", "phone:4:16", "email:4:30", "email:4:21", ""]
+
+
 def test_secrets_and_their_owners(spark):
     # Made-up credentials: one that three owners share, one with a single owner.
     shared, own = "a1b2c3d4" * 5, "9f8e7d6c" * 5
