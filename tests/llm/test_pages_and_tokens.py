@@ -50,6 +50,21 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert texts == ["Head & line\nOne two three\nFour", "", ""]
 
 
+def test_markup_of_wrappers_does_not_hide_the_main_text(spark):
+    story = "".join(f"<p>The river rose by {n} feet in the night, and the people of the town went up the hill.</p>" for n in range(6))
+    links = "<ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul>"
+    plain = f"<body><nav>{links}</nav><article>{story}</article><footer>&copy; Town Paper</footer>"
+    wrapped = [f"<body><div class='site has-sidebar'><nav>{links}</nav><article>{story}</article></div>",
+               f"<body><nav>{links}</nav><article class='post comments-open'>{story}</article>",
+               f"<body><div class='site has-sidebar'><div class=nav>{links}</div><div>{story}</div></div>",
+               f"<body><nav>{links * 9}</nav><div class='has-sidebar'>{story}</div>",
+               f"<body><article>{story}</article><div hidden><article>{story[:200]}</article></div>"]
+    pages = spark.createDataFrame(list(enumerate([plain] * 20 + wrapped)), "page_id long, html string")
+    weights = extract.fit(pages.where("page_id < 20"))
+    texts = {extract.main_text(page, weights) for page in [plain, *wrapped]}
+    assert texts == {story.replace("</p><p>", "\n").removeprefix("<p>").removesuffix("</p>")}
+
+
 def test_token_ids_equal_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known = Tokenizer.from_file(path)

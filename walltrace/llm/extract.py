@@ -42,7 +42,13 @@ BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
     "pagination", "popup", "promo", "recommended", "related", "reply", "search", "share", "sidebar", "social", "sponsored", "subscribe"}
-MARKUP_COST = 8.0
+# Less than the classifier's greatest score, so that clear text outweighs markup.
+MARKUP_COST = 3.0
+GREATEST_SCORE = 5.0
+# The mark of elements that aren't shown; it outweighs every score.
+UNSHOWN = -3
+# An element around this share of a page's text is its frame, whatever it is called.
+FRAME_SHARE = 0.9
 SMOOTHNESS = 1.0
 REACH = 3
 MAX_TRAINING_PAGES = 2_000
@@ -51,7 +57,7 @@ MAX_TRAINING_PAGES = 2_000
 class Block(NamedTuple):
     text: str
     path: tuple[int, ...]  # the elements around it, by number
-    markup: int  # 1: marked as content, -1: as boilerplate, 0: neither
+    markup: int  # of the nearest telling element: 1: content, -1: boilerplate, 0: none tells; UNSHOWN within hidden ones
     linked: float  # share of its characters in links
     heading: bool
 
@@ -62,21 +68,35 @@ class Blocks(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = []  # name, number, markup
+        self.marks: dict[int, int] = {}  # of the elements that tell something
+        self.open: list[tuple[str, int]] = []  # name, number
         self.count = self.hidden = self.links = 0
         self.parts: list[str] = []
         self.in_links = 0
         self.feed(page)
         self.close()
         self.end_block()
+        self.mark_blocks()
+
+    def mark_blocks(self) -> None:
+        """Let the nearest telling element around each block mark it, frames of the page left aside."""
+        held = dict.fromkeys(self.marks, 0)
+        around = [[n for n in block.path if n in held] for block in self.blocks]
+        for block, elements in zip(self.blocks, around):
+            for n in elements:
+                held[n] += len(block.text)
+        most = FRAME_SHARE * sum(len(b.text) for b in self.blocks)
+        for i, elements in enumerate(around):
+            marks = [self.marks[n] for n in elements if self.marks[n] > 0 or held[n] < most]
+            if marks:
+                self.blocks[i] = self.blocks[i]._replace(markup=UNSHOWN if UNSHOWN in marks else marks[-1])
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = {name for name, _, _ in self.open}
-            marks = [mark for _, _, mark in self.open]
-            self.blocks.append(Block(text, tuple(n for _, n, _ in self.open), -1 if -1 in marks else max(marks, default=0),
-                                     min(1.0, self.in_links / len(text)), bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})))
+            names = {name for name, _ in self.open}
+            self.blocks.append(Block(text, tuple(n for _, n in self.open), 0, min(1.0, self.in_links / len(text)),
+                                     bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})))
         self.parts, self.in_links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,12 +115,13 @@ class Blocks(HTMLParser):
         self.count += 1
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
         shown = all(k != "hidden" and not (k == "style" and "display:none" in (v or "").replace(" ", "")) for k, v in attrs)
-        in_content = any(mark == 1 for _, _, mark in self.open)
-        if tag not in ("html", "body") and (tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and not in_content or not shown):
-            mark = -1
-        else:
-            mark = int(tag in CONTENT_TAGS)
-        self.open.append((tag, self.count, mark))
+        in_content = any(name in CONTENT_TAGS for name, _ in self.open)
+        furniture = tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and not in_content
+        # A content element with a name of furniture may be either, so it tells nothing.
+        mark = UNSHOWN if not shown else int(tag in CONTENT_TAGS) - bool(furniture)
+        if mark and tag not in ("html", "body"):
+            self.marks[self.count] = mark
+        self.open.append((tag, self.count))
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,7 +132,7 @@ class Blocks(HTMLParser):
         self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.hidden -= sum(name in HIDDEN for name, _, _ in self.open[i:])
+                self.hidden -= sum(name in HIDDEN for name, _ in self.open[i:])
                 del self.open[i:]
                 break
 
@@ -182,7 +203,7 @@ def label(blocks: list[Block], weights: np.ndarray) -> list[bool]:
     neighbours' costs, so that only doubtful stretches need a flow.
     """
     scores = [float(np.dot(weights[:-1], features(b)) + weights[-1]) if weights.any() else 0.0 for b in blocks]
-    scores = [max(-5.0, min(5.0, s)) + MARKUP_COST * b.markup for s, b in zip(scores, blocks)]
+    scores = [max(-GREATEST_SCORE, min(GREATEST_SCORE, s)) + MARKUP_COST * b.markup for s, b in zip(scores, blocks)]
     edges = [(i, j, closeness(blocks[i], blocks[j], j - i)) for i in range(len(blocks)) for j in range(i + 1, min(len(blocks), i + 1 + REACH))]
     pull = [0.0] * len(blocks)
     for i, j, weight in edges:
