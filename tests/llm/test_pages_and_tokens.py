@@ -65,6 +65,12 @@ def test_markup_of_wrappers_does_not_hide_the_main_text(spark):
     assert texts == {story.replace("</p><p>", "\n").removeprefix("<p>").removesuffix("</p>")}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", "", "</head><body><p>"])
+def test_text_after_an_open_head_is_read(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style><script>s</script>\n{start}One two"
+    assert [b.text for b in extract.Blocks(page).blocks] == ["One two"]
+
+
 def test_token_ids_equal_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known = Tokenizer.from_file(path)

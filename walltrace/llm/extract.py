@@ -32,6 +32,8 @@ from walltrace.llm.common import bounded_sample, table, text_or_empty
 
 # Elements whose text is never shown, and those that stand within a line of text.
 HIDDEN = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object"}
+# What a head may hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -99,7 +101,15 @@ class Blocks(HTMLParser):
                                      bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})))
         self.parts, self.in_links = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and self.hidden:
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -137,6 +147,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
