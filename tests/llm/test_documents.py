@@ -173,6 +173,20 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.benchmark_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_of_long_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    short, long = words(59), words(300)
+    edited = [w if i % 5 else "changed" for i, w in enumerate(long[200:245])]
+    scattered = [w if i % 9 < 5 else "changed" for i, w in enumerate(long)]
+    passages = [short[20:55], long[60:230], edited, short[:15], long[90:110], scattered]
+    docs = frame(spark, [" ".join(words(80) + p + words(80)) for p in passages])
+    benchmark = spark.createDataFrame([(0, " ".join(short)), (1, " ".join(long))], "item_id long, text string")
+    copies = decontaminate.benchmark_copies(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in copies} == {(0, 0), (1, 1), (2, 1)}
+    assert {r["doc_id"] for r in decontaminate.without_copies(docs, benchmark).collect()} == {3, 4, 5}
+
+
 @pytest.mark.parametrize("n", [0, 7, 8, 9, 40, 200])
 def test_repeated_words(n):
     words = [random.Random(n + i).choice([b"a", b"b"]) for i in range(n)]

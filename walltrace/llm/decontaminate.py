@@ -5,7 +5,8 @@ run is counted over the whole corpus, and each item is searched for by its
 rarer runs.  Where enough of them meet in a document, Smith-Waterman alignment
 compares item and passage word by word: a match scores 1, a replaced, missing
 or added word -1.  A passage is a copy if its score reaches 0.6 of the item's
-length, which allows for replacing every fifth word.
+length, which allows for replacing every fifth word.  Of longer items an excerpt
+of 40 words that reaches that share is a copy as well.
 
 A copy of that score keeps a known number of an item's runs, so leaving out
 half of that number loses none.  Items are searched for in blocks of bounded
@@ -31,6 +32,7 @@ from walltrace.llm.common import table, text_or_empty
 
 RUN = 3
 MIN_SHARE = 0.6
+EXCERPT = 40
 ITEMS_A_BLOCK = 5_000
 WORD = re.compile(r"\w+")
 
@@ -82,7 +84,7 @@ class Items:
         rank = np.empty(len(order), np.int64)
         first = np.searchsorted(self.item[order], np.arange(len(self.ids)))
         rank[order] = np.arange(len(order)) - first[self.item[order]]
-        lengths = np.array([len(w) for w in self.words], np.int64)
+        lengths = np.minimum([len(w) for w in self.words], EXCERPT)
         surviving = np.maximum(1, np.floor((1 - (RUN - 1) * (1 - MIN_SHARE)) * lengths - (RUN - 1) + 1e-9).astype(np.int64))
         left_out = surviving // 2
         left_out[surviving == 1] = 0
@@ -109,13 +111,20 @@ class Items:
                 continue
             at = np.sort(at)
             groups = np.split(at, np.flatnonzero(np.diff(at) > length) + 1)
-            best = max((align(self.words[item], words[max(0, g[0] - length):g[-1] + 2 * length])
-                        for g in groups if len(g) >= self.needed[item]), default=0) / length
-            if best >= MIN_SHARE:
+            passages = [words[max(0, g[0] - length):g[-1] + 2 * length] for g in groups if len(g) >= self.needed[item]]
+            scores = [align(self.words[item], p) for p in passages]
+            best = max(scores, default=0) / length
+            if best >= MIN_SHARE or any(holds_excerpt(self.words[item], p, score) for p, score in zip(passages, scores)):
                 found.append((self.ids[item], best))
         return found
 
 
+def holds_excerpt(item: np.ndarray, passage: np.ndarray, score: int) -> bool:
+    """Whether a passage copies some ``EXCERPT`` words in a row of an item; ``score`` is that of the whole item."""
+    least = MIN_SHARE * EXCERPT
+    return score >= least and any(align(item[i:i + EXCERPT], passage) >= least for i in range(len(item) - EXCERPT + 1))
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> int:
     """The best Smith-Waterman score of two word lists."""
     steps = np.arange(len(passage) + 1)
