@@ -212,3 +212,16 @@ def test_toxicity_on_held_out_rows(spark):
     scored = toxicity.score(docs, toxicity.fit(docs.where("doc_id < 450"))).collect()
     right = [(r["score"] >= 0.5) == (r["toxic"] == 1) for r in scored if 450 <= r["doc_id"] < 600]
     assert sum(right) >= 145 and all(0 <= r["score"] <= 1 for r in scored)
+
+
+def test_toxicity_of_pairs_of_terms(spark):
+    rng = random.Random(10)
+    others = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
+    texts, toxic = [], []
+    for i in range(2000):
+        a, b = i % 2, i // 2 % 2  # each of the four words is as frequent among toxic texts as among others
+        texts.append(" ".join([*rng.sample(others, 6), ("zebra", "yacht")[a], ("quilt", "xenon")[b]]))
+        toxic.append(int(a == b))
+    docs = frame(spark, texts).withColumn("toxic", F.get(F.lit(toxic), F.col("doc_id").cast("int")))
+    scored = toxicity.score(docs.where("doc_id >= 1600"), toxicity.fit(docs.where("doc_id < 1600"))).collect()
+    assert sum((r["score"] >= 0.5) == (r["toxic"] == 1) for r in scored) >= 360
