@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +49,10 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     buckets = 1_000_000
     limit = int(buckets * max_rows / total)
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(buckets)) < limit)
+
+
+def in_slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The batches cut into slices, so that a function over long texts holds the results of few at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)

@@ -34,7 +34,7 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 # A variant's form is at least this many times as frequent.
 TIMES = 2
-BRANCH_WORDS = 50_000
+BRANCH_WORDS = 30_000
 # Frequent letters first, so that the upper levels divide the words well; accented letters share the last levels.
 LETTERS = "enatiorhsulcdgbfzmwyvxqpkj"
 ACCENTED_GROUPS = 6
@@ -42,8 +42,9 @@ LEVELS = len(LETTERS) + ACCENTED_GROUPS
 UPPER_LEVELS = 16
 # Words up to this length are compared in arrays.
 WIDTH = 24
-PAIRS_AT_ONCE = 1 << 20
-REMEMBERED = 200_000
+WORDS_AT_ONCE = 10_000
+PAIRS_AT_ONCE = 1 << 18
+REMEMBERED = 100_000
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_count: int = MIN_COUNT) -> DataFrame:
@@ -70,11 +71,14 @@ def word_counts(docs: DataFrame, text: str = "text", min_count: int = MIN_COUNT)
 
 def letter_counts(words: list[bytes]) -> np.ndarray:
     """One row per word in Latin-1: the count of each level's letters, up to 255."""
-    level = np.array([LETTERS.find(chr(b)) if b < 128 else len(LETTERS) + b % ACCENTED_GROUPS for b in range(256)])
-    letters = np.frombuffer(b"".join(words), np.uint8)
-    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    counts = np.bincount(row * LEVELS + level[letters], minlength=len(words) * LEVELS)
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, LEVELS)
+    level = np.array([LETTERS.find(chr(b)) if b < 128 else len(LETTERS) + b % ACCENTED_GROUPS for b in range(256)], np.int32)
+    counts = np.empty((len(words), LEVELS), np.uint8)
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        some = words[first:first + WORDS_AT_ONCE]
+        row = np.repeat(np.arange(len(some), dtype=np.int32) * LEVELS, [len(w) for w in some])
+        found = np.bincount(row + level[np.frombuffer(b"".join(some), np.uint8)], minlength=len(some) * LEVELS)
+        counts[first:first + len(some)] = np.minimum(found, 255).reshape(-1, LEVELS)
+    return counts
 
 
 class Budget:
