@@ -7,8 +7,9 @@ of the prefix before it.  An Aho-Corasick automaton yields the matches, a test
 on token pairs decides compatibility, and following the last tokens back from
 the end gives the ids.
 
-Pieces repeat a lot, so each worker remembers the ids of recent ones.  Null and
-empty texts have no ids; null ids decode to the empty text.
+Pieces repeat a lot, so each worker remembers the ids of recent ones, within
+fixed memory; long texts are encoded in blocks.  Null and empty texts have no
+ids; null ids decode to the empty text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,13 +26,17 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walltrace.llm.common import table, text_or_empty
+from walltrace.llm.common import in_slices, table, text_or_empty
 
 # The byte-level split pattern: contractions, words, numbers and signs with a leading space, white space.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# How many words, and how many pieces of words, each worker remembers.
-REMEMBERED = 300_000
+# How many pieces each worker remembers twice over, and how long they may be; how many pairs of tokens.
+REMEMBERED = 150_000
+REMEMBERED_CHARS = 64
+REMEMBERED_PAIRS = 400_000
+# Characters encoded at once.
+BLOCK = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,34 +46,39 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of each token of a vocabulary file."""
+    letters = byte_letters()
+    return ({i: bytes(letters[c] for c in name) for name, i in spec["model"]["vocab"].items()}
+            | {t["id"]: t["content"].encode() for t in spec["added_tokens"]})
+
+
 class Vocabulary:
     """Tokens of a byte-level BPE file in the format of the tokenizers library."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        letters = byte_letters()
         ids = spec["model"]["vocab"]
-        as_bytes = {name: bytes(letters[c] for c in name) for name in ids}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: as_bytes[name] for name, i in ids.items()}
-        self.bytes_of |= {i: name.encode() for name, i in self.special.items()}
+        bytes_of = token_bytes(spec)
         # Rank and outcome of each merge, and the two halves each merged token was made from.
         self.merged = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
         self.halves = {token: (pair, rank) for pair, (rank, token) in self.merged.items()}
-        self.length = {i: len(token) for i, token in self.bytes_of.items()}
+        self.length = {i: len(token) for i, token in bytes_of.items()}
         self.matches = ahocorasick.Automaton()
-        for name, i in ids.items():
-            self.matches.add_word(as_bytes[name].decode("latin-1"), i)
+        for i in set(ids.values()).difference(self.special.values()):
+            self.matches.add_word(bytes_of[i].decode("latin-1"), i)
         self.matches.make_automaton()
         self.split = regex.compile(PIECES).findall
-        self.white_before_space = regex.compile(r"\p{White_Space} ").search
+        # No piece reaches across a space that follows a visible character.
+        self.border = regex.compile(r"\P{White_Space}(?= )").search
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined bytes are encoded.
 
         Undo the merges on either side of the border, latest first.  The tokens
@@ -94,18 +103,30 @@ class Vocabulary:
 
     def encode_piece(self, piece: str) -> list[int]:
         data = piece.encode().decode("latin-1")
-        length, compatible = self.length, self.compatible
+        length, pairs = self.length, self.pairs
         # last[n]: the last token of the first n bytes.
         last: list[int | None] = [None] * (len(data) + 1)
         for end, token in self.matches.iter(data):
-            if last[end + 1] is None:
-                before = end + 1 - length[token]
-                if not before or last[before] is not None and compatible(last[before], token):
-                    last[end + 1] = token
+            end += 1
+            if last[end] is None:
+                before = end - length[token]
+                if before:
+                    left = last[before]
+                    if left is None:
+                        continue
+                    pair = left << 32 | token
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = pairs[pair] = self.compatible(left, token)
+                    if not fits:
+                        continue
+                last[end] = token
         ids, at = [], len(data)
         while at:
             ids.append(last[at])
             at -= length[last[at]]
+        if len(pairs) > REMEMBERED_PAIRS:
+            pairs.clear()
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -114,44 +135,47 @@ class Vocabulary:
                                for i, p in enumerate(parts)])
 
     def _encode_plain(self, text: str) -> np.ndarray:
-        """Encode word by word: no piece reaches across a space that follows a visible character."""
-        if self.white_before_space(text):
-            return np.frombuffer(self._encode_word(text), np.int32)
-        first, *others = text.split(" ")
-        known = self.words
-        for word in set(others).difference(known):
-            known[word] = self._encode_word(" " + word)
-        ids = np.frombuffer(self._encode_word(first) + b"".join(map(known.__getitem__, others)), np.int32)
-        if len(known) > REMEMBERED:
-            known.clear()
-        return ids
-
-    def _encode_word(self, word: str) -> bytes:
-        pieces = self.split(word)
-        known = self.pieces
+        blocks, at = [], 0
+        while len(text) - at > BLOCK and (border := self.border(text, at + BLOCK)):
+            blocks.append(self._encode_block(text[at:border.end()]))
+            at = border.end()
+        blocks.append(self._encode_block(text[at:]))
+        return np.frombuffer(b"".join(blocks), np.int32)
+
+    def _encode_block(self, text: str) -> bytes:
+        pieces = self.split(text)
+        known, long = self.recent, []
         for piece in set(pieces).difference(known):
-            known[piece] = np.array(self.encode_piece(piece), np.int32).tobytes()
-        ids = b"".join(map(known.__getitem__, pieces))
+            ids = self.older.get(piece) or np.array(self.encode_piece(piece), np.int32).tobytes()
+            known[piece] = ids
+            if len(piece) > REMEMBERED_CHARS:
+                long.append(piece)
+        encoded = b"".join(map(known.__getitem__, pieces))
+        for piece in long:
+            del known[piece]
         if len(known) > REMEMBERED:
-            known.clear()
-        return ids
+            self.older, self.recent = known, {}
+        return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def vocabulary(content: str) -> Vocabulary:
     """The vocabulary, built once per Python worker."""
     return Vocabulary(content)
 
 
+@lru_cache(maxsize=1)
+def decoding(content: str) -> Callable[[int], bytes]:
+    """The bytes of a token, by its id."""
+    return token_bytes(json.loads(content)).__getitem__
+
+
 def encoder(content: str) -> Callable[[Column], Column]:
     """A column function from texts to their token ids; ``content`` is the vocabulary file's text."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary(content)
-        for texts in batches:
+        for texts in in_slices(batches):
             ids = [words.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
@@ -162,9 +186,9 @@ def decoder(content: str) -> Callable[[Column], Column]:
     """A column function from token ids back to text."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(content)
-        for rows in batches:
-            yield pa.array([words.decode(ids.as_py() or []) for ids in rows], pa.string())
+        bytes_of = decoding(content)
+        for rows in in_slices(batches):
+            yield pa.array([b"".join(map(bytes_of, ids.as_py() or [])).decode("utf-8", "replace") for ids in rows], pa.string())
     return decode
 
 
