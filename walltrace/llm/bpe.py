@@ -22,6 +22,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,9 +166,12 @@ def vocabulary(content: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def decoding(content: str) -> Callable[[int], bytes]:
-    """The bytes of a token, by its id."""
-    return token_bytes(json.loads(content)).__getitem__
+def decoding(content: str) -> np.ndarray:
+    """The bytes of each token, in the order of ids."""
+    tokens = token_bytes(json.loads(content))
+    table = np.full(max(tokens) + 1, b"", object)
+    table[list(tokens)] = list(tokens.values())
+    return table
 
 
 def encoder(content: str) -> Callable[[Column], Column]:
@@ -186,9 +190,12 @@ def decoder(content: str) -> Callable[[Column], Column]:
     """A column function from token ids back to text."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = decoding(content)
+        tokens = decoding(content)
         for rows in in_slices(batches):
-            yield pa.array([b"".join(map(bytes_of, ids.as_py() or [])).decode("utf-8", "replace") for ids in rows], pa.string())
+            ids = rows.flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+            texts = np.split(ids, ends[:-1]) if len(rows) else []
+            yield pa.array([b"".join(tokens[t].tolist()).decode("utf-8", "replace") for t in texts], pa.string())
     return decode
 
 
