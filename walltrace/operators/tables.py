@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,42 @@ def union_job_tables(tables: dict[str, DataFrame], columns: list[str]) -> DataFr
     return out
 
 
+def all_columns(tables: list[DataFrame]) -> T.StructType:
+    """Every column of any of the tables, in order of first appearance, with its first type."""
+    fields: dict[str, T.StructField] = {}
+    for table in tables:
+        for field in table.schema.fields:
+            fields.setdefault(field.name, field)
+    return T.StructType(list(fields.values()))
+
+
+def _as_type(column: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """Text to numbers where it holds one, null elsewhere; whole numbers may be written with a fraction of zero."""
+    if given == wanted:
+        return column
+    if isinstance(given, T.StringType) and isinstance(wanted, T.LongType):
+        return F.coalesce(column.try_cast("bigint"), column.try_cast("double").try_cast("bigint"))
+    return column.try_cast(wanted)
+
+
+def align_schemas(tables: list[DataFrame], columns: T.StructType | None = None) -> DataFrame:
+    """Stack tables with different columns, matched by name, into one with ``columns`` (all that any of them has).
+
+    A column that a table lacks is 0 in its rows, '0' where it is text, and null
+    where it is neither text nor a number.
+    """
+    columns = columns or all_columns(tables)
+
+    def aligned(table: DataFrame) -> DataFrame:
+        given = {f.name: f.dataType for f in table.schema.fields}
+        missing = {f.name: F.lit(0).cast(f.dataType) if isinstance(f.dataType, (T.NumericType, T.StringType))
+                   else F.lit(None).cast(f.dataType) for f in columns if f.name not in given}
+        return table.select(*[missing[f.name].alias(f.name) if f.name in missing
+                              else _as_type(F.col(f"`{f.name}`"), given[f.name], f.dataType).alias(f.name) for f in columns])
+
+    return reduce(DataFrame.unionByName, map(aligned, tables))
+
+
 def keep_top_users(jobs: DataFrame, k: int = 10) -> DataFrame:
     """All jobs of the k users with most jobs per dataset (ties by name)."""
     counts = jobs.groupBy("dataset", "user_name").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,11 +14,12 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from walltrace.functions.calendar import calendar_columns
 from walltrace.operators import history, jobs as job_ops, metrics, reports, tables as table_ops
 from walltrace.session import new_run_dir
-from walltrace.sources import tables
+from walltrace.sources import csv_files, tables
 
 log = logging.getLogger(__name__)
 
@@ -171,6 +172,14 @@ def build_user_history(spark: SparkSession, base: str, out_dir: str | None = Non
     return back.select(*out.columns)
 
 
+def build_resource_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per-user history of every requested resource, written partitioned by dataset."""
+    out = history.build_resource_history(_jobs(spark, base))
+    path = out_dir or new_run_dir(spark, "build_resource_history")
+    out.write.mode("overwrite").partitionBy("dataset").parquet(f"{path}/history")
+    return spark.read.schema(out.schema).parquet(f"{path}/history").select(*out.columns)
+
+
 def longest_concurrent_job(spark: SparkSession, base: str) -> DataFrame:
     """Longest runtime among each job's concurrent earlier jobs."""
     return history.longest_concurrent_job(_jobs(spark, base))
@@ -194,6 +203,15 @@ def clean_job_tables(spark: SparkSession, base: str, out_dir: str | None = None)
     return back
 
 
+def import_job_csvs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A folder of job CSV files, one per dataset -> one job table, written partitioned by dataset."""
+    columns = T.StructType([f for f in tables.JOB_HISTORY_SCHEMA.fields if f.name != "extra"])
+    jobs = table_ops.align_schemas(csv_files.csv_tables(spark, folder), columns)
+    path = out_dir or new_run_dir(spark, "import_job_csvs")
+    jobs.write.mode("overwrite").partitionBy("dataset").parquet(f"{path}/jobs")
+    return spark.read.schema(columns).parquet(f"{path}/jobs").select(*columns.names)
+
+
 def split_jobs_by_week(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write each dataset's jobs under its week of month; summarise what was written."""
     jobs = _jobs(spark, base)
