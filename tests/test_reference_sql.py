@@ -24,6 +24,9 @@ JOBS = {
     "wasted_core_hours_by_account": jobs.wasted_core_hours_by_account,
     "classification_scores": scores.classification_scores,
     "longest_concurrent_job": jobs.longest_concurrent_job,
+    "backtest_runtime_forecast": jobs.backtest_runtime_forecast,
+    "node_usage_profile": jobs.node_usage_profile,
+    "live_record_counts_exact": logs.live_record_counts_exact,
 }
 
 SQL = reference_sql()

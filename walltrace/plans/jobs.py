@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walltrace.functions.calendar import calendar_columns
-from walltrace.operators import history, jobs as job_ops, metrics, reports, tables as table_ops
+from walltrace.operators import forecast, history, jobs as job_ops, metrics, nodes, reports, tables as table_ops
 from walltrace.session import new_run_dir
 from walltrace.sources import csv_files, tables
 
@@ -185,6 +185,16 @@ def longest_concurrent_job(spark: SparkSession, base: str) -> DataFrame:
     return history.longest_concurrent_job(_jobs(spark, base))
 
 
+def backtest_runtime_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Would forecasts from recently finished jobs beat the requested walltimes?"""
+    return forecast.backtest_runtime_forecast(_jobs(spark, base))
+
+
+def node_usage_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Jobs, failures and hours in use of every compute node."""
+    return nodes.node_usage_profile(_jobs(spark, base))
+
+
 # --- whole tables -----------------------------------------------------------------
 
 def clean_job_tables(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
