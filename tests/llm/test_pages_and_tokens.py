@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import time
 from itertools import product
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,6 +67,27 @@ def test_markup_of_wrappers_does_not_hide_the_main_text(spark):
     assert texts == {story.replace("</p><p>", "\n").removeprefix("<p>").removesuffix("</p>")}
 
 
+def test_articles_in_furniture_are_left_out():
+    # Made-up cards and comments, written like main text.
+    story = "<p>The river rose in the night, and the people of the town went up the hill.</p>" * 4
+    card = "<article><h3>More news</h3><p>The mayor spoke to the people of the town about the new bridge.</p></article>"
+    comment = "<article{}><p>I was there, and I can say that the river rose much faster than that.</p></article>"
+    pages = [f"<main><article>{story}</article><aside class=related>{card * 5}</aside></main>",
+             f"<article>{story}</article><section class=comments>{comment.format('') * 9}</section>",
+             f"<main><article class='post comments-open'>{story}</article>{comment.format(' class=comment') * 9}</main>",
+             f"<div class=has-sidebar><article>{story}</article><div class=sidebar>{card}</div></div>"]
+    weights = np.zeros(len(extract.features(extract.Block("a", 0, 0, 0.0, False))) + 1)
+    assert {extract.main_text(page, weights) for page in pages} == {"\n".join(4 * [story[3:story.index("</p>")]])}
+
+
+def test_time_grows_with_the_page():
+    weights = np.full(len(extract.features(extract.Block("a", 0, 0, 0.0, False))) + 1, 0.01)
+    for page in ("<div>word " * 30_000, "<ul>" + "<li>a few words" * 20_000, "<div>" * 20_000 + "</p>x" * 20_000):
+        began = time.process_time()
+        extract.main_text(page, weights)
+        assert time.process_time() - began < 20
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", "", "</head><body><p>"])
 def test_text_after_an_open_head_is_read(start):
     page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style><script>s</script>\n{start}One two"

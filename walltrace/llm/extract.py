@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,6 +37,7 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog"}
 # Words in class, id and role that mark page furniture.
@@ -49,30 +50,39 @@ MARKUP_COST = 3.0
 GREATEST_SCORE = 5.0
 # The mark of elements that aren't shown; it outweighs every score.
 UNSHOWN = -3
+# The mark of a content element with a name of furniture.
+EITHER = 2
 # An element around this share of a page's text is its frame, whatever it is called.
 FRAME_SHARE = 0.9
 SMOOTHNESS = 1.0
 REACH = 3
+LEAST_FLOW = 1e-9
 MAX_TRAINING_PAGES = 2_000
 
 
 class Block(NamedTuple):
     text: str
-    path: tuple[int, ...]  # the elements around it, by number
-    markup: int  # of the nearest telling element: 1: content, -1: boilerplate, 0: none tells; UNSHOWN within hidden ones
+    element: int  # the element it stands in
+    markup: int  # of the telling elements around it: 1: content, -1: boilerplate, 0: none tells; UNSHOWN within hidden ones
     linked: float  # share of its characters in links
     heading: bool
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page."""
+    """Collects the text blocks of a page and the tree of elements around them.
+
+    Elements are numbered in page order from 1; 0 stands for the page.
+    """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.marks: dict[int, int] = {}  # of the elements that tell something
+        self.parent, self.depth, self.marks = [0], [0], [0]
+        self.articles: list[int] = []
+        self.mains: list[int] = []
         self.open: list[tuple[str, int]] = []  # name, number
-        self.count = self.hidden = self.links = 0
+        self.names: Counter[str] = Counter()  # of the open elements
+        self.hidden = self.links = 0
         self.parts: list[str] = []
         self.in_links = 0
         self.feed(page)
@@ -81,24 +91,52 @@ class Blocks(HTMLParser):
         self.mark_blocks()
 
     def mark_blocks(self) -> None:
-        """Let the nearest telling element around each block mark it, frames of the page left aside."""
-        held = dict.fromkeys(self.marks, 0)
-        around = [[n for n in block.path if n in held] for block in self.blocks]
-        for block, elements in zip(self.blocks, around):
-            for n in elements:
-                held[n] += len(block.text)
-        most = FRAME_SHARE * sum(len(b.text) for b in self.blocks)
-        for i, elements in enumerate(around):
-            marks = [self.marks[n] for n in elements if self.marks[n] > 0 or held[n] < most]
-            if marks:
-                self.blocks[i] = self.blocks[i]._replace(markup=UNSHOWN if UNSHOWN in marks else marks[-1])
+        """Mark each block by the telling elements around it.
+
+        What stands in furniture is furniture, an article too, as in lists of
+        related pages and of comments.  But a name of furniture tells nothing
+        on the page's frame, nor on the largest article and what is around it.
+        """
+        held = [0] * len(self.parent)
+        for block in self.blocks:
+            held[block.element] += len(block.text)
+        for n in range(len(held) - 1, 0, -1):
+            held[self.parent[n]] += held[n]
+        largest = max(self.articles, key=held.__getitem__, default=0)
+        around = set()
+        for n in [largest, *self.mains]:
+            while n and n not in around:
+                around.add(n)
+                n = self.parent[n]
+        state = [0] * len(held)
+        for n in range(1, len(held)):
+            above, mark = state[self.parent[n]], self.marks[n]
+            if mark == EITHER:
+                mark = 1 if n == largest or n in self.mains else -1
+            frame = held[n] >= FRAME_SHARE * held[0] or n in around and 2 * held[n] > held[0]
+            if above == UNSHOWN or mark == UNSHOWN:
+                state[n] = UNSHOWN
+            elif mark == -1 and frame or not mark:
+                state[n] = above
+            else:
+                state[n] = min(mark, -1 if above == -1 else 1)
+        self.blocks = [b._replace(markup=state[b.element]) for b in self.blocks]
+
+    def between(self, a: int, b: int) -> int:
+        """How many elements are around just one of two."""
+        steps = 0
+        while a != b:
+            if self.depth[a] < self.depth[b]:
+                a, b = b, a
+            a = self.parent[a]
+            steps += 1
+        return steps
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = {name for name, _ in self.open}
-            self.blocks.append(Block(text, tuple(n for _, n in self.open), 0, min(1.0, self.in_links / len(text)),
-                                     bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})))
+            self.blocks.append(Block(text, self.open[-1][1] if self.open else 0, 0, min(1.0, self.in_links / len(text)),
+                                     any(self.names[h] for h in HEADINGS)))
         self.parts, self.in_links = [], 0
 
     def end_head(self) -> None:
@@ -121,17 +159,20 @@ class Blocks(HTMLParser):
             return
         if tag in {"p", "li", "dt", "dd", "tr", "td", "th", "option"}:  # these end their like
             if self.open and self.open[-1][0] == tag:
-                self.open.pop()
-        self.count += 1
+                self.names[self.open.pop()[0]] -= 1
+        number = len(self.parent)
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
         shown = all(k != "hidden" and not (k == "style" and "display:none" in (v or "").replace(" ", "")) for k, v in attrs)
-        in_content = any(name in CONTENT_TAGS for name, _ in self.open)
+        in_content = any(self.names[name] for name in CONTENT_TAGS)
         furniture = tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and not in_content
-        # A content element with a name of furniture may be either, so it tells nothing.
-        mark = UNSHOWN if not shown else int(tag in CONTENT_TAGS) - bool(furniture)
-        if mark and tag not in ("html", "body"):
-            self.marks[self.count] = mark
-        self.open.append((tag, self.count))
+        mark = UNSHOWN if not shown else (EITHER if furniture else 1) if tag in CONTENT_TAGS else -bool(furniture)
+        self.parent.append(self.open[-1][1] if self.open else 0)
+        self.depth.append(len(self.open) + 1)
+        self.marks.append(0 if tag in ("html", "body") else mark)
+        if shown and tag in CONTENT_TAGS:
+            (self.mains if tag == "main" else self.articles).append(number)
+        self.open.append((tag, number))
+        self.names[tag] += 1
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,10 +181,11 @@ class Blocks(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.hidden -= sum(name in HIDDEN for name, _ in self.open[i:])
-                del self.open[i:]
+        while self.names[tag]:
+            name, _ = self.open.pop()
+            self.names[name] -= 1
+            self.hidden -= name in HIDDEN
+            if name == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -171,52 +213,60 @@ def minimum_cut(content: list[float], boilerplate: list[float], edges: list[tupl
     sink stand for content and boilerplate.
     """
     n = len(content)
-    source, sink = n, n + 1
-    rest: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for i in range(n):
-        through = min(content[i], boilerplate[i])  # flows straight through whatever the cut
-        rest[source][i], rest[i][source] = boilerplate[i] - through, 0.0
-        rest[i][sink], rest[sink][i] = content[i] - through, 0.0
+    # What source and sink can still send and take, beyond what flows straight through a node.
+    supply = [max(0.0, b - c) for c, b in zip(content, boilerplate)]
+    demand = [max(0.0, c - b) for c, b in zip(content, boilerplate)]
+    rest: list[dict[int, float]] = [{} for _ in range(n)]
     for a, b, weight in edges:
         rest[a][b] = rest[a].get(b, 0.0) + weight
         rest[b][a] = rest[b].get(a, 0.0) + weight
-    while True:
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
-            at = queue.popleft()
-            for to, free in rest[at].items():
-                if free > 1e-9 and to not in came:
-                    came[to] = at
-                    queue.append(to)
-        if sink not in came:
-            return [i in came for i in range(n)]
-        way, at = [], sink
-        while at != source:
-            way.append((came[at], at))
-            at = came[at]
-        flow = min(rest[a][b] for a, b in way)
-        for a, b in way:
-            rest[a][b] -= flow
-            rest[b][a] += flow
-
-
-def closeness(a: Block, b: Block, apart: int) -> float:
+    # Nodes that the source reaches and that reach no demand: no later flow passes them.
+    reached: set[int] = set()
+    for start in range(n):
+        while supply[start] > LEAST_FLOW and start not in reached:
+            came = {start: start}
+            queue = deque([start])
+            end = None
+            while queue and end is None:
+                at = queue.popleft()
+                if demand[at] > LEAST_FLOW:
+                    end = at
+                for to, free in rest[at].items():
+                    if free > LEAST_FLOW and to not in came and to not in reached:
+                        came[to] = at
+                        queue.append(to)
+            if end is None:
+                reached.update(came)
+                break
+            way, at = [], end
+            while at != start:
+                way.append((came[at], at))
+                at = came[at]
+            flow = min([supply[start], demand[end], *[rest[a][b] for a, b in way]])
+            supply[start] -= flow
+            demand[end] -= flow
+            for a, b in way:
+                rest[a][b] -= flow
+                rest[b][a] += flow
+    return [i in reached for i in range(n)]
+
+
+def closeness(page: Blocks, i: int, j: int) -> float:
     """The smoothness of two blocks: less for each element between them, and for each block."""
-    shared = sum(x == y for x, y in zip(a.path, b.path))
-    return SMOOTHNESS / apart / (1 + len(a.path) + len(b.path) - 2 * shared)
+    return SMOOTHNESS / (j - i) / (1 + page.between(page.blocks[i].element, page.blocks[j].element))
 
 
-def label(blocks: list[Block], weights: np.ndarray) -> list[bool]:
+def label(page: Blocks, weights: np.ndarray) -> list[bool]:
     """Which blocks are content.  ``weights`` are the classifier's, its intercept last.
 
     A block whose own cost outweighs all its edges keeps its label in every
     minimum cut.  It is decided at once and its edges are added to its
     neighbours' costs, so that only doubtful stretches need a flow.
     """
+    blocks = page.blocks
     scores = [float(np.dot(weights[:-1], features(b)) + weights[-1]) if weights.any() else 0.0 for b in blocks]
     scores = [max(-GREATEST_SCORE, min(GREATEST_SCORE, s)) + MARKUP_COST * b.markup for s, b in zip(scores, blocks)]
-    edges = [(i, j, closeness(blocks[i], blocks[j], j - i)) for i in range(len(blocks)) for j in range(i + 1, min(len(blocks), i + 1 + REACH))]
+    edges = [(i, j, closeness(page, i, j)) for i in range(len(blocks)) for j in range(i + 1, min(len(blocks), i + 1 + REACH))]
     pull = [0.0] * len(blocks)
     for i, j, weight in edges:
         pull[i] += weight
@@ -239,8 +289,8 @@ def label(blocks: list[Block], weights: np.ndarray) -> list[bool]:
 
 
 def main_text(page: str, weights: np.ndarray) -> str:
-    blocks = Blocks(page).blocks
-    return "\n".join(b.text for b, content in zip(blocks, label(blocks, weights)) if content)
+    blocks = Blocks(page)
+    return "\n".join(b.text for b, content in zip(blocks.blocks, label(blocks, weights)) if content)
 
 
 @F.arrow_udf(ArrayType(ArrayType(DoubleType())))
@@ -253,7 +303,7 @@ def examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def fit(pages: DataFrame, html: str = "html", key: str = "page_id", max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
     """The classifier's weights, from about ``max_pages`` pages at most; zeros if their markup tells nothing."""
-    size = len(features(Block("a", (), 0, 0.0, False)))
+    size = len(features(Block("a", 0, 0, 0.0, False)))
     rows = bounded_sample(pages, key, max_pages).select(F.explode(examples(text_or_empty(html))).alias("_e")).select(
         array_to_vector(F.slice("_e", 1, size)).alias("features"), F.get("_e", size).alias("label")).cache()
     if rows.select("label").distinct().count() < 2:
