@@ -45,6 +45,18 @@ def test_fingerprints_and_groups(spark):
     assert simhash.keep_first(frame(spark, texts)).count() == len(set(group))
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rng = random.Random(5)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(3, a), (3, b), (1, b), (None, c), (None, c), (None, a), (7, d), (7, d), (9, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "x", n, None) for n, (i, t) in enumerate(rows)],
+                                 "doc_id long, text string, _dropped string, code int, name string").repartition(3)
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(3, a), (1, b), (None, c), (7, d), (8, "")], key=str)
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
 def test_links_find_every_pair_within_two_bits(spark):
     rng = random.Random(2)
     codes = {rng.getrandbits(64) for _ in range(40)}

@@ -118,30 +118,36 @@ def components(pairs: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per row of ``docs``: its id, its fingerprint (``code``) and its group's smallest id (``group_id``)."""
-    coded = staged(docs.select(F.col(key).alias("_key"), fingerprints(shingle)(text_or_empty(text)).alias("code")), "codes")
-    first = staged(coded.groupBy("code").agg(F.min("_key").alias("first")), "first")
+def groups_of_codes(coded: DataFrame, key: str) -> DataFrame:
+    """(code, root, group_id) for the fingerprints of ``coded`` (key, code); linked ones have the same root."""
+    first = staged(coded.groupBy("code").agg(F.min(key).alias("first")), "first")
     roots = components(links(first))
     rooted = first.join(roots, F.col("code") == F.col("node"), "left").select(
         "code", "first", F.coalesce("root", "code").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("group_id"))
-    of_code = staged(rooted.join(groups, "root").select(F.col("code"), "group_id"), "groups")
-    return coded.join(of_code, "code").select(F.col("_key").alias(key), "code", "group_id")
+    return staged(rooted.join(groups, "root").select("code", "root", "group_id"), "groups")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per row of ``docs``: its id, its fingerprint (``code``) and its group's smallest id (``group_id``)."""
+    coded = staged(docs.select(F.col(key).alias("_key"), fingerprints(shingle)(text_or_empty(text)).alias("code")), "codes")
+    return coded.join(groups_of_codes(coded, "_key"), "code").select(F.col("_key").alias(key), "code", "group_id")
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: that with the smallest id; rows without an id come last.
 
-    Rows with a null id stay, as they can't be told apart.  Of rows that share an
-    id one stays.
+    Rows are told apart by id and text, so different texts that share an id are
+    judged one by one.
     """
-    groups = near_duplicates(docs, key, text, shingle)
-    dropped = groups.where(F.col(key) != F.col("group_id")).select(F.col(key).alias("_dropped"))
-    repeated = docs.groupBy(F.col(key).alias("_repeated")).count().where("count > 1 AND _repeated IS NOT NULL")
-    kept = docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
-    single = kept.join(repeated, F.col(key) == F.col("_repeated"), "left_anti")
-    return single.unionByName(kept.join(repeated, F.col(key) == F.col("_repeated"), "left_semi").dropDuplicates([key]))
+    name = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
+    place = [name.alias("name"), F.xxhash64(text_or_empty(text)).alias("copy")]
+    coded = staged(docs.select(F.col(key).alias("id"), *place, fingerprints(shingle)(text_or_empty(text)).alias("code")), "codes")
+    order = F.struct(F.col("id").isNull(), "id", "copy", "name")
+    kept = (coded.join(groups_of_codes(coded, "id"), "code").groupBy("root").agg(F.min(order).alias("kept"))
+            .select("kept.name", "kept.copy"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *place)
+    return rows.join(kept, ["name", "copy"], "left_semi").dropDuplicates(["name", "copy"]).select("row.*")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
