@@ -25,6 +25,8 @@ JOBS = {
     "classification_scores": scores.classification_scores,
     "longest_concurrent_job": jobs.longest_concurrent_job,
     "backtest_runtime_forecast": jobs.backtest_runtime_forecast,
+    "wait_time_by_hour": jobs.wait_time_by_hour,
+    "recommend_walltimes": jobs.recommend_walltimes,
     "node_usage_profile": jobs.node_usage_profile,
     "live_record_counts_exact": logs.live_record_counts_exact,
 }

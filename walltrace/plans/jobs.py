@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walltrace.functions.calendar import calendar_columns
-from walltrace.operators import forecast, history, jobs as job_ops, metrics, nodes, reports, tables as table_ops
+from walltrace.operators import advice, forecast, history, jobs as job_ops, metrics, nodes, reports, tables as table_ops
 from walltrace.session import new_run_dir
 from walltrace.sources import csv_files, tables
 
@@ -190,6 +190,16 @@ def backtest_runtime_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.backtest_runtime_forecast(_jobs(spark, base))
 
 
+def wait_time_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Mean queue wait and walltime error per site and hour of day."""
+    return advice.wait_time_by_hour(_jobs(spark, base))
+
+
+def recommend_walltimes(spark: SparkSession, base: str) -> DataFrame:
+    """The walltime each user should request for each family of jobs."""
+    return advice.recommend_walltimes(_jobs(spark, base))
+
+
 def node_usage_profile(spark: SparkSession, base: str) -> DataFrame:
     """Jobs, failures and hours in use of every compute node."""
     return nodes.node_usage_profile(_jobs(spark, base))
