@@ -29,6 +29,7 @@ JOBS = {
     "recommend_walltimes": jobs.recommend_walltimes,
     "node_usage_profile": jobs.node_usage_profile,
     "live_record_counts_exact": logs.live_record_counts_exact,
+    "export_workload_archive": jobs.export_workload_archive,
 }
 
 SQL = reference_sql()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walltrace.functions.calendar import calendar_columns
-from walltrace.operators import advice, forecast, history, jobs as job_ops, metrics, nodes, reports, tables as table_ops
+from walltrace.operators import advice, archive, forecast, history, jobs as job_ops, metrics, nodes, reports, tables as table_ops
 from walltrace.session import new_run_dir
 from walltrace.sources import csv_files, tables
 
@@ -278,6 +278,14 @@ def _newest_version(spark: SparkSession, path: str) -> int | None:
         return None
 
 
+def export_workload_archive(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Each site's job history as a nameless workload in the archives' form, one table per workload."""
+    out = archive.export_workload_archive(_jobs(spark, base))
+    path = out_dir or new_run_dir(spark, "export_workload_archive")
+    out.write.mode("overwrite").partitionBy("workload").parquet(f"{path}/workloads")
+    return spark.read.schema(out.schema).parquet(f"{path}/workloads").select(*out.columns)
+
+
 def upsert_job_table(spark: SparkSession, base: str, out_dir: str | None = None,
                      batches: list[DataFrame] | None = None) -> DataFrame:
     """Merge job records into a current-state table keyed by (site, job_id).
