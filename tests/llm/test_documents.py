@@ -130,6 +130,22 @@ def test_added_spans_recover_glued_cards(spark):
     assert found.select(written(F.col("f.added.card"))).first()[0] == "card:5:21,card:22:38"
 
 
+def test_context_decides_between_numbers_of_one_shape(spark):
+    # Made-up numbers of one range: those after "card" have a right check digit, of those after "order" one in ten has.
+    def checked(n):
+        doubled = sum(int(c) if i % 2 else int(c) * 2 - 9 * (int(c) > 4) for i, c in enumerate(str(n)[::-1]))
+        return f"{n}{-doubled % 10}"
+
+    texts = [f"card {checked(411111111111000 + 37 * n)} now" for n in range(200)] + [f"order {4111111111110000 + 371 * n} now" for n in range(400)]
+    model = pii.fit(frame(spark, texts))
+    # With two more digits behind it, the number is no card by the strict format.
+    number = checked(411111111112222)
+    held_out = frame(spark, [f"{word} {number} {tail} now" for word in ("card", "order") for tail in (77, 78)])
+    added = [r[0] for r in held_out.orderBy("doc_id").select(written(pii.personal_data("text", model)["added"]["card"])).collect()]
+    assert added[0] == "card:5:21" or added[1] == "card:5:21"
+    assert added[2:] == ["", ""]
+
+
 @pytest.mark.parametrize("other_numbers", [0, 200])
 def test_added_spans_hold_loose_addresses_and_local_numbers(spark, other_numbers):
     # Made-up numbers and addresses, most without a country code or an at sign.
