@@ -4,17 +4,19 @@
   each task folds its Arrow batches into (n, sum x, sum x x^T) with NumPy,
   and Spark adds the per-task partials.  Only d x d matrices reach the driver.
 * Statistics over all pairs (Gaussian-kernel MMD, pair hinge losses) cut each
-  side into blocks of at most ``block_rows`` vectors and evaluate every block
-  pair inside one task with NumPy.  The blocks are keyed by id, so the pair
-  table has (rows / block_rows)^2 entries - the quadratic work the definition
-  asks for, with no row pairs materialised.  For large sets the sampled
-  estimate (mmd_rbf_sampled) is the scalable choice.
+  side into blocks of about ``block_rows`` vectors and evaluate the block pairs
+  one at a time with NumPy, spread over the tasks.  There are up to
+  (rows / block_rows)^2 of them - the quadratic work the definition asks for,
+  with no row pairs materialised.  For large sets the sampled estimate
+  (mmd_rbf_sampled) is the scalable choice.
 * The linear-time MMD pairs each row with its successor through equi-joins on
   a dense position, evaluated with native array functions.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,13 +26,19 @@ from pyspark.sql import types as T
 from walltrace.operators.indexing import dense_index
 from walltrace.operators.prep import sample_batches, uniform
 
-# Bandwidth multipliers of the multi-kernel Gaussian: beta/4 ... 4*beta.
+# Bandwidth multipliers of the multi-kernel Gaussian: beta/4 ... 4*beta, each twice the one before.
 KERNEL_MULTIPLIERS = [0.25, 0.5, 1.0, 2.0, 4.0]
 
 # Margin of the separation hinges.
 SEPARATION_MARGIN = 100.0
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 16_384
+
+# Sets of fewer blocks are cut finer, so that all tasks have some pairs.
+LEAST_BLOCKS = 8
+
+# Pairs of blocks are evaluated in squares of this many rows, which fit a processor's cache.
+TILE_ROWS = 512
 
 
 def vector_side(vectors: DataFrame, vector_set: str, side: str, need_label: bool = False) -> DataFrame:
@@ -122,56 +130,66 @@ def coral_value(ms: dict, mt: dict) -> float:
 
 # --- blocked all-pairs ---------------------------------------------------------
 
-def _blocks(rows: DataFrame, block_rows: int, seed: int = 0) -> DataFrame:
-    """Group each side's rows into blocks of at most ~block_rows vectors."""
-    sizes = rows.groupBy("side").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = rows.join(F.broadcast(sizes), "side")
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows))
-    keyed = with_n.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.col("vec_id")), nblocks))
-    return (keyed.groupBy("side", "block")
-            .agg(F.collect_list("features").alias("xs"),
-                 F.collect_list(F.coalesce(F.col("label"), F.lit(-1))).alias("ys"),
-                 F.first("_n").alias("_n"))
-            .withColumn("nblocks", nblocks))
-
-
-def _block_pairs(blocks: DataFrame, left: str, right: str) -> DataFrame:
-    """Every (left block, right block) pair, by replicating left blocks over right ids."""
-    lb = blocks.filter(F.col("side") == left).select(
-        F.col("xs").alias("lx"), F.col("ys").alias("ly"),
-        F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1)).alias("rblock"))
-    rb_sizes = blocks.filter(F.col("side") == right).select(F.col("block").alias("rblock"),
-                                                           F.col("xs").alias("rx"), F.col("ys").alias("ry"))
-    return lb.join(rb_sizes, "rblock")
-
-
-def _pair_sum_udf(kind: str, beta: float):
-    @F.pandas_udf(T.DoubleType())
-    def pair_sum(lx: pd.Series, ly: pd.Series, rx: pd.Series, ry: pd.Series) -> pd.Series:
-        out = []
-        for a, ya, b, yb in zip(lx, ly, rx, ry):
-            xa = np.vstack(a).astype(np.float64)
-            xb = np.vstack(b).astype(np.float64)
-            d2 = ((xa * xa).sum(1)[:, None] + (xb * xb).sum(1)[None, :] - 2.0 * xa @ xb.T)
-            d2 = np.maximum(d2, 0.0)
-            if kind == "kernel":
-                out.append(float(sum(np.exp(-d2 / (m * beta)).sum() for m in KERNEL_MULTIPLIERS)))
-            else:
-                differ = np.asarray(ya)[:, None] != np.asarray(yb)[None, :]
-                hinge = np.maximum(0.0, SEPARATION_MARGIN - np.sqrt(d2)) ** 2
-                out.append(float(hinge[differ].sum()))
-        return pd.Series(out)
+def _blocks(rows: DataFrame, side: str, block_rows: int) -> tuple[DataFrame, int]:
+    """One side's vectors, end to end, in blocks of about ``block_rows`` rows, and the number of blocks."""
+    mine = rows.filter(F.col("side") == side)
+    rows_here = mine.count()
+    n = max(1, math.ceil(rows_here / block_rows), min(LEAST_BLOCKS, math.ceil(rows_here / TILE_ROWS)))
+    block = F.pmod(F.xxhash64(F.lit(0), F.col("vec_id")), F.lit(n)).cast("int").alias("block")
+    return mine.groupBy(block).agg(F.flatten(F.collect_list("features")).alias("xs"),
+                                   F.collect_list(F.coalesce(F.col("label"), F.lit(-1))).alias("ys")), n
+
+
+def _kernel_sum(d2: np.ndarray, beta: float) -> float:
+    """Sum of all kernels: each is the square of the next wider one, so that only the widest needs exponentials."""
+    k = np.exp(d2 / (-KERNEL_MULTIPLIERS[-1] * beta))
+    total = k.sum()
+    for _ in KERNEL_MULTIPLIERS[1:]:
+        k *= k
+        total += k.sum()
+    return float(total)
+
+
+def _hinge_sum(d2: np.ndarray, ya: np.ndarray, yb: np.ndarray) -> float:
+    hinge = np.maximum(0.0, SEPARATION_MARGIN - np.sqrt(d2)) ** 2
+    return float(hinge[ya[:, None] != yb[None, :]].sum())
+
+
+def _pair_sum(kind: str, beta: float):
+    def pair_sum(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        total = 0.0
+        if len(left) and len(right):  # a block may have no rows
+            (xa, ya), (xb, yb) = [(np.asarray(side["xs"].iloc[0], np.float64).reshape(len(side["ys"].iloc[0]), -1),
+                                   np.asarray(side["ys"].iloc[0])) for side in (left, right)]
+            na, nb = (xa * xa).sum(1), (xb * xb).sum(1)
+            for i in range(0, len(xa), TILE_ROWS):
+                a = slice(i, i + TILE_ROWS)
+                for j in range(0, len(xb), TILE_ROWS):
+                    b = slice(j, j + TILE_ROWS)
+                    d2 = np.maximum(na[a, None] + nb[None, b] - 2.0 * xa[a] @ xb[b].T, 0.0)
+                    total += _kernel_sum(d2, beta) if kind == "kernel" else _hinge_sum(d2, ya[a], yb[b])
+            if left["twice"].iloc[0]:
+                total *= 2
+        return pd.DataFrame({"s": [total]})
     return pair_sum
 
 
 def pair_total(rows: DataFrame, left: str, right: str, kind: str, beta: float = 1.0,
                block_rows: int = DEFAULT_BLOCK_ROWS) -> float:
-    """Sum over all ordered (left row, right row) pairs of a kernel or hinge term."""
-    blocks = _blocks(rows, block_rows)
-    pairs = _block_pairs(blocks, left, right)
-    fn = _pair_sum_udf(kind, beta)
-    total = pairs.select(fn("lx", "ly", "rx", "ry").alias("s")).agg(F.sum("s")).collect()[0][0]
-    return float(total or 0.0)
+    """Sum over all ordered (left row, right row) pairs of a kernel or hinge term.
+
+    Both terms are symmetric, so within one side each two blocks meet once.
+    """
+    same = left == right
+    lefts, n_left = _blocks(rows, left, block_rows)
+    rights, n_right = (lefts, n_left) if same else _blocks(rows, right, block_rows)
+    block, first = F.col("block"), F.lit(0)
+    later = F.explode(F.sequence(block if same else first, F.lit(n_right - 1)))
+    earlier = F.explode(F.sequence(first, block if same else F.lit(n_left - 1)))
+    a = lefts.select(block.alias("l"), later.alias("r"), "xs", "ys").withColumn("twice", F.lit(same) & (F.col("l") != F.col("r")))
+    b = rights.select(earlier.alias("l"), block.alias("r"), "xs", "ys")
+    sums = a.groupBy("l", "r").cogroup(b.groupBy("l", "r")).applyInPandas(_pair_sum(kind, beta), "s double")
+    return float(sums.agg(F.sum("s")).collect()[0][0] or 0.0)
 
 
 def mmd_rbf_value(rows: DataFrame, beta: float, ns: int, nt: int,
