@@ -172,8 +172,7 @@ def class_pair_separation(spark: SparkSession, base: str, s: str = SOURCE_SET) -
     m = shift.side_moments(per_class)
     n = sum(v["n"] for v in m.values())
     within = sum(2.0 * v["n"] * v["sq"] - 2.0 * float(v["s1"] @ v["s1"]) for v in m.values()) / (n * n)
-    between = shift.pair_total(rows.unionByName(rows.withColumn("side", F.lit("T"))),
-                               "S", "T", "hinge") / (n * n)
+    between = shift.pair_total(rows, "S", "S", "hinge") / (n * n)
     return _one_row(spark, "source string, n bigint, within double, between double", (s, n, within, between))
 
 
