@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walltrace.llm.common import bounded_sample, table, text_or_empty
+from walltrace.llm.common import table, text_or_empty
 from walltrace.llm.spans import find, let, listed, overlaps, written
 
 # What every match of a pattern holds, to pass over other texts quickly.
@@ -54,7 +54,6 @@ SPEAKS_FOR = {
     "phone": r"(?i)(phone|tel|call|mobile|fax|contact|reach)[^\n]*$",
 }
 OTHER_NUMBERS = r"(?i)\b(order|invoice|item|id|isbn|serial|ref|ticket|tracking|version|hash)\b[^\n]*$"
-MAX_TRAINING_DOCUMENTS = 20_000
 PRECISION = 0.9
 
 
@@ -133,19 +132,22 @@ def agreement(proposal: Column, bases: Column) -> Column:
     return F.when(proposal["kind"] == "phone", phone).otherwise(proposal["passes"].cast("double"))
 
 
-def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model:
-    """Fit and calibrate each kind's trees on its proposals in about ``max_documents`` documents at most.
+def fit(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Model:
+    """Fit and calibrate each kind's trees on its proposals in all documents.
 
     A kind whose proposals are all positive, or that has none to learn from, needs
-    no trees.  One that no threshold makes precise is left out.
+    no trees.  One that no threshold makes precise is left out.  Proposals that look
+    alike become one row with their number as its weight.
     """
-    found = bounded_sample(docs, key, max_documents).select(
+    found = docs.select(
         F.col(key).alias("_key"), strict(text_or_empty(text)).alias("_base"), proposals(text_or_empty(text)).alias("_proposed"))
     bases = F.concat(*[F.col(f"_base.{kind}") for kind in KINDS])
     rows = found.select("_key", bases.alias("_bases"), F.explode("_proposed").alias("_p")).select(
-        array_to_vector("_p.features").alias("features"), F.col("_p.kind").alias("kind"),
+        F.col("_p.features").alias("shape"), F.col("_p.kind").alias("kind"),
         agreement(F.col("_p"), F.col("_bases")).alias("label"),
-        (F.pmod(F.xxhash64(F.lit("calibrate"), "_key"), F.lit(3)) == 0).alias("calibrates")).where(F.col("label").isNotNull()).cache()
+        (F.pmod(F.xxhash64(F.lit("calibrate"), "_key"), F.lit(3)) == 0).alias("calibrates")).where(F.col("label").isNotNull())
+    rows = rows.groupBy("shape", "kind", "label", "calibrates").agg(F.count("*").cast("double").alias("weight")).withColumn(
+        "features", array_to_vector("shape")).cache()
     labels = {r["kind"]: set(r["labels"]) for r in rows.where(~F.col("calibrates")).groupBy("kind").agg(F.collect_set("label").alias("labels")).collect()}
     judges = {kind: Judge(None, 0.0) if labels.get(kind, {1.0}) == {1.0} else fit_judge(rows.where(F.col("kind") == kind))
               for kind in dict.fromkeys(kind for kind, *_ in PROPOSED) if labels.get(kind) != {0.0}}
@@ -155,9 +157,10 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents:
 
 def fit_judge(rows: DataFrame) -> Judge | None:
     """Trees fitted to labelled features, with the least threshold that is precise on the rows that calibrate; None if none is."""
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(rows.where(~F.col("calibrates")))
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(rows.where(~F.col("calibrates")))
     judged = trees.transform(rows.where("calibrates")).groupBy(
-        F.floor(vector_to_array("probability")[1] * 100).alias("percent")).agg(F.sum("label").alias("right"), F.count("label").alias("all"))
+        F.floor(vector_to_array("probability")[1] * 100).alias("percent")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     threshold, right, every = None, 0.0, 0
     for level in judged.orderBy(F.desc("percent")).collect():
         right, every = right + level["right"], every + level["all"]
