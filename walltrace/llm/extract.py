@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from walltrace.llm.common import bounded_sample, table, text_or_empty
+from walltrace.llm.common import table, text_or_empty
 
 # Elements whose text is never shown, and those that stand within a line of text.
 HIDDEN = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object"}
@@ -57,7 +57,6 @@ FRAME_SHARE = 0.9
 SMOOTHNESS = 1.0
 REACH = 3
 LEAST_FLOW = 1e-9
-MAX_TRAINING_PAGES = 2_000
 
 
 class Block(NamedTuple):
@@ -301,10 +300,10 @@ def examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                        pa.list_(pa.list_(pa.float64())))
 
 
-def fit(pages: DataFrame, html: str = "html", key: str = "page_id", max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
-    """The classifier's weights, from about ``max_pages`` pages at most; zeros if their markup tells nothing."""
+def fit(pages: DataFrame, html: str = "html") -> np.ndarray:
+    """The classifier's weights, from all pages; zeros if their markup tells nothing."""
     size = len(features(Block("a", 0, 0, 0.0, False)))
-    rows = bounded_sample(pages, key, max_pages).select(F.explode(examples(text_or_empty(html))).alias("_e")).select(
+    rows = pages.select(F.explode(examples(text_or_empty(html))).alias("_e")).select(
         array_to_vector(F.slice("_e", 1, size)).alias("features"), F.get("_e", size).alias("label")).cache()
     if rows.select("label").distinct().count() < 2:
         rows.unpersist()

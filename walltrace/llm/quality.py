@@ -18,16 +18,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from walltrace.llm.common import bounded_sample, table, text_or_empty
+from walltrace.llm.common import staged, table, text_or_empty
 
 WORD_BUCKETS, PAIR_BUCKETS, BYTE_BUCKETS = 1024, 1024, 2048
 SCALE = 10.0  # n-gram shares are small; the regression converges faster on larger values
-MAX_TRAINING_ROWS = 4_000
 KEEP_FROM = 0.3
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -97,20 +97,22 @@ def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([shares(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-        max_rows: int = MAX_TRAINING_ROWS) -> Model | None:
-    """Fit on at most about ``max_rows`` labelled rows; None if only one class is labelled.
+def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> Model | None:
+    """Fit on all labelled rows; None if only one class is labelled.
 
     Four fifths of them train the regression.  The rest calibrate it: a second
-    regression maps its raw scores to probabilities.
+    regression maps its raw scores to probabilities.  The vectors, mostly zeros, are
+    written to the shared folder in short form, as they may outgrow the memory.
     """
-    rows = bounded_sample(labelled.where(F.col(label).isNotNull()), key, max_rows).select(
-        array_to_vector(features(text_or_empty(text))).alias("features"),
+    dense = labelled.where(F.col(label).isNotNull()).select(
+        array_to_vector(features(text_or_empty(text))).alias("_dense"),
         F.col(label).cast("double").alias("label"),
-        (F.pmod(F.xxhash64(F.lit("calibrate"), F.col(key)), F.lit(5)) == 0).alias("calibrates")).cache()
+        (F.pmod(F.xxhash64(F.lit("calibrate"), F.col(key)), F.lit(5)) == 0).alias("calibrates"))
+    short = VectorAssembler(inputCols=["_dense"], outputCol="features").transform(
+        VectorSizeHint(inputCol="_dense", size=WORD_BUCKETS + PAIR_BUCKETS + BYTE_BUCKETS).transform(dense))
+    rows = staged(short.drop("_dense"), "quality-examples")
     classes = {(r["calibrates"], r["label"]) for r in rows.select("calibrates", "label").distinct().collect()}
     if len({label for calibrates, label in classes if not calibrates}) < 2:
-        rows.unpersist()
         return None
     model = LogisticRegression(maxIter=60, regParam=0.003, standardization=False).fit(rows.where(~F.col("calibrates")))
     slope, offset = 1.0, 0.0
@@ -119,7 +121,6 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: st
             array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1)).alias("features"), "label")
         scale = LogisticRegression(maxIter=50, regParam=0.01).fit(raw)
         slope, offset = float(scale.coefficients[0]), float(scale.intercept)
-    rows.unpersist()
     return Model(model.coefficients.toArray(), float(model.intercept), slope, offset)
 
 
