@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from walltrace.llm.common import staged, table, text_or_empty
+from walltrace.llm.common import in_slices, likely_in, staged, table, text_or_empty
 
 WORD_BUCKETS, PAIR_BUCKETS, BYTE_BUCKETS = 1024, 1024, 2048
 SCALE = 10.0  # n-gram shares are small; the regression converges faster on larger values
+SLICE = 64  # texts whose vectors, 32 KB each, a task holds at a time
 KEEP_FROM = 0.3
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -93,7 +94,7 @@ def shares(text: bytes) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
+    for texts in in_slices(batches, SLICE):
         yield pa.array([shares(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
 
 
@@ -132,7 +133,7 @@ def judge(model: Model | None) -> Callable[[Column], Column]:
     @F.arrow_udf(f"struct<{STATISTICS.replace(' long', ': long')}, p_good: double>")
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = [column.split()[0] for column in STATISTICS.split(", ")]
-        for texts in batches:
+        for texts in in_slices(batches):
             rows, good = [], []
             for text in texts.cast(pa.binary()).to_pylist():
                 rows.append(statistics(text, text.split()))
@@ -158,9 +159,13 @@ def keep_good(docs: DataFrame, model: Model | None, text: str = "text", keep_fro
 
 
 def fit_on_tables(docs: DataFrame, spark: SparkSession, folder: str) -> Model | None:
-    """Fit on the documents for which the folder's ``labels`` table gives a quality."""
-    labels = table(spark, folder, "labels").select(F.col("doc_id"), F.col("quality"))
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """Fit on the documents for which the folder's ``labels`` table gives a quality.
+
+    Texts without a label are left out before the join, so that few of them are shuffled.
+    """
+    labels = table(spark, folder, "labels").select("doc_id", "quality").where(F.col("quality").isNotNull())
+    texts = likely_in(docs.select("doc_id", "text"), labels, "doc_id")
+    return fit(texts.join(labels.hint("merge"), "doc_id"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
