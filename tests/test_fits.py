@@ -1,4 +1,6 @@
 from walltrace.operators import models
+from walltrace.operators.boosting import BoostedModel
+from walltrace.sources import tables
 
 
 def test_fits_use_few_tasks_for_few_rows():
@@ -8,3 +10,13 @@ def test_fits_use_few_tasks_for_few_rows():
 def test_training_rows_are_spread_evenly(spark):
     rows = spark.range(0, 3000, 1, 50).selectExpr("array(double(id)) features", "int(id % 3) label")
     assert models.training_frame(rows).rdd.getNumPartitions() == 3
+
+
+def test_rows_of_one_file_are_scored_by_several_tasks(spark, sf001):
+    jobs = tables.job_history(spark, sf001)
+    trees = [(0, c, [0], [3600.0], [0.0, float(c)]) for c in range(models.NUM_CLASSES)]
+    bundle = {"kind": "boosted", "model": BoostedModel(trees), "moments": None, "features": models.feature_columns(),
+              "dictionary": spark.createDataFrame([], "column_name string, value string, code int")}
+    scored = models.score_with_bundle(bundle, jobs)
+    assert jobs.rdd.getNumPartitions() < scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert scored.count() == jobs.count()
