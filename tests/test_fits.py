@@ -1,6 +1,5 @@
 from walltrace.operators import models
 from walltrace.operators.boosting import BoostedModel
-from walltrace.sources import tables
 
 
 def test_fits_use_few_tasks_for_few_rows():
@@ -12,11 +11,16 @@ def test_training_rows_are_spread_evenly(spark):
     assert models.training_frame(rows).rdd.getNumPartitions() == 3
 
 
-def test_rows_of_one_file_are_scored_by_several_tasks(spark, sf001):
-    jobs = tables.job_history(spark, sf001)
+def test_rows_of_one_file_are_scored_by_several_tasks(spark, tmp_path):
+    numbers = ["run_count", "qtime", "used_walltime", *models.REQUEST_FEATURES]
+    rows = spark.range(0, 5000, 1, 1).selectExpr("'2023_04_alba' dataset", "string(id) job_id", *[f"id {c}" for c in numbers],
+                                                 *[f"'x' {c}" for c in models.CODED_COLUMNS])
+    rows.write.parquet(str(tmp_path / "jobs"))
+    jobs = spark.read.parquet(str(tmp_path / "jobs"))
     trees = [(0, c, [0], [3600.0], [0.0, float(c)]) for c in range(models.NUM_CLASSES)]
     bundle = {"kind": "boosted", "model": BoostedModel(trees), "moments": None, "features": models.feature_columns(),
               "dictionary": spark.createDataFrame([], "column_name string, value string, code int")}
     scored = models.score_with_bundle(bundle, jobs)
-    assert jobs.rdd.getNumPartitions() < scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert scored.count() == jobs.count()
+    assert jobs.rdd.getNumPartitions() == 1
+    assert scored.rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
+    assert scored.count() == 5000

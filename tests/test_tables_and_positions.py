@@ -20,6 +20,21 @@ def test_positions_are_dense_with_columns_that_are_not_read(spark):
     assert tuple(got) == (n, 0, n - 1, n)
 
 
+def test_more_rows_are_placed_in_more_ranges(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        indexed = dense_index(spark.range(300_000).select(F.xxhash64("id").alias("k")), order=["k"])
+        assert len(set(indexed.inputFiles())) > 2 * spark.sparkContext.defaultParallelism
+        assert indexed.agg(F.countDistinct("row_idx")).first()[0] == 300_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_positions_within_groups_keep_null_keys(spark):
     rows = spark.createDataFrame([(k, i) for i in range(50) for k in ("a", None)], "g string, i int")
     got = dense_index(rows, order=["i"], keys=["g"], partitions=5).collect()
