@@ -2,6 +2,7 @@
 
 from walltrace.operators import tables
 from walltrace.plans import jobs
+from walltrace.sources import csv_files
 
 
 def test_values_and_columns_survive(spark, tmp_path):
@@ -24,6 +25,23 @@ def test_values_and_columns_survive(spark, tmp_path):
                     ("2023_04_brio", "1", "0", 0.0, 0, "é", 0.0), ("2023_04_brio", "1", "0", 0.0, 0, "é", 0.0)]
 
 
+def test_tasks_share_a_file_unless_values_hold_line_breaks(spark, tmp_path):
+    rows = [(str(i), f'say ""{i}"", twice') for i in range(2000)]
+    text = "job_id,queue\n" + "".join(f'{i},"{q}"\n' for i, q in rows)
+    (tmp_path / "long.csv").write_text(text)
+    (tmp_path / "broken.csv").write_text(text.replace("queue", "account").replace(", twice", ",\n twice"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        found = {t.columns[2]: (t.rdd.getNumPartitions(), sorted((r["job_id"], r[2]) for r in t.collect()))
+                 for t in csv_files.csv_tables(spark, str(tmp_path))}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    values = sorted((i, q.replace('""', '"')) for i, q in rows)
+    assert found["queue"][0] > 1 and found["queue"][1] == values
+    assert found["account"] == (1, [(i, q.replace(", twice", ",\n twice")) for i, q in values])
+
+
 def test_union_of_all_columns(spark):
     a = spark.createDataFrame([(1, "x")], "n long, name string")
     b = spark.createDataFrame([("7", [1]), ("no", None)], "n string, parts array<int>")
