@@ -1,4 +1,4 @@
-from walltrace.operators import models
+from walltrace.operators import adapt, models
 from walltrace.operators.boosting import BoostedModel
 
 
@@ -11,6 +11,15 @@ def test_training_rows_are_spread_evenly(spark):
     assert models.training_frame(rows).rdd.getNumPartitions() == 3
 
 
+def test_adapted_rows_of_one_task_are_fitted_by_several(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(adapt.RandomForestClassifier, "fit", lambda self, rows: seen.append((rows.columns, rows.rdd.getNumPartitions())))
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id vec_id", "array(double(id)) features", "int(id % 3) label", "1.0D weight")
+    adapt.fit_forest(rows)
+    adapt.fit_forest(rows, weight_col="weight")
+    assert seen == [(["label_d", "fvec"], 3), (["label_d", "fvec", "weight"], 3)]
+
+
 def test_rows_of_one_file_are_scored_by_several_tasks(spark, tmp_path):
     numbers = ["run_count", "qtime", "used_walltime", *models.REQUEST_FEATURES]
     rows = spark.range(0, 5000, 1, 1).selectExpr("'2023_04_alba' dataset", "string(id) job_id", *[f"id {c}" for c in numbers],

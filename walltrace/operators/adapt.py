@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walltrace.operators import shift
+from walltrace.operators.models import spread_rows
 
 # Classifier fitted on adapted source rows.
 ADAPTED_FOREST = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 4, "impurity": "entropy"}
@@ -73,13 +74,17 @@ def project(rows: DataFrame, matrix: np.ndarray, col: str = "features", offset:
 
 
 def fit_forest(train: DataFrame, weight_col: str | None = None, seed: int = 0):
+    """Forest of the labelled rows, which are adapted once and shared by all tasks: a compact file is read by few."""
     rf = RandomForestClassifier(labelCol="label_d", featuresCol="fvec", seed=seed, **ADAPTED_FOREST)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     data = (train.filter(F.col("label").isNotNull())
             .withColumn("label_d", F.col("label").cast("double"))
-            .withColumn("fvec", array_to_vector("features")))
-    return rf.fit(data)
+            .select("label_d", array_to_vector("features").alias("fvec"), *([weight_col] if weight_col else [])))
+    spread = spread_rows(data).persist()
+    model = rf.fit(spread)
+    spread.unpersist()
+    return model
 
 
 def predict_rows(model, rows: DataFrame) -> DataFrame:
